@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from textmill.operators import keywords as kw
 from textmill.operators import profile, readings, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
+from textmill.session import new_work_dir
 from textmill.sources import posts, readings as reading_source
+from textmill.sources import sinks, term_stats
+from textmill.sources.lines import read_lines, write_lines_by_source
 
 _RULES: dict[tuple[str, str], TextRules] = {}
 
@@ -231,7 +234,10 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reading_source.ingest_readings_strict(reading_lines(spark, data_dir))
+    """Strict parse run as a job: all rows, or none when a bad temperature stops it."""
+    from textmill.plans.strict import run_strict
+
+    return run_strict(reading_source.ingest_readings_strict(reading_lines(spark, data_dir)))
 
 
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,3 +261,28 @@ def hottest_reading_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.year_temperature_range(ingest_readings(spark, data_dir))
 
+
+
+# --------------------------------------------------- files and stores
+
+
+def scan_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the posts as one folder of text per source file, then read the folder as lines."""
+    folder = new_work_dir(spark, "post-files")
+    write_lines_by_source(read_table(spark, data_dir, "post_lines"), folder)
+    return read_lines(spark, folder).select("value")
+
+
+def save_term_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save TF, N and DF as text outputs and return what reads back."""
+    root = new_work_dir(spark, "term-stats")
+    tf = term_frequency(spark, data_dir)
+    term_stats.save_term_stats(tf, corpus_size(spark, data_dir), tfidf.document_frequency(tf), root)
+    return term_stats.load_term_stats(spark, root)
+
+
+def write_year_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write parsed readings into three sorted year buckets and read them back."""
+    folder = new_work_dir(spark, "year-buckets")
+    sinks.write_year_buckets(ingest_readings(spark, data_dir), folder)
+    return sinks.read_year_buckets(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmill.functions.rows import with_fields_once
 from textmill.functions.text import is_blank, split_fields, strip_one_cr, trim_ascii
 
 
@@ -17,18 +18,19 @@ def classify_post_lines(lines: DataFrame) -> DataFrame:
     """
     line = strip_one_cr(F.col("value"))
     fields = split_fields(line)
-    doc_id = trim_ascii(F.get(fields, 0))
-    reason = (
-        F.when(is_blank(line), F.lit("blank"))
-        .when(F.size(fields) < 2, F.lit("fields"))
-        .when(F.length(doc_id) == 0, F.lit("empty_id"))
+    parsed = with_fields_once(
+        lines,
+        _blank=is_blank(line),
+        _n_fields=F.size(fields),
+        doc_id=trim_ascii(F.get(fields, 0)),
+        text=trim_ascii(F.get(fields, 1)),
     )
-    return lines.select(
-        "*",
-        doc_id.alias("doc_id"),
-        trim_ascii(F.get(fields, 1)).alias("text"),
-        reason.alias("reason"),
+    reason = (
+        F.when(F.col("_blank"), F.lit("blank"))
+        .when(F.col("_n_fields") < 2, F.lit("fields"))
+        .when(F.length("doc_id") == 0, F.lit("empty_id"))
     )
+    return parsed.select(*lines.columns, "doc_id", "text", reason.alias("reason"))
 
 
 def ingest_posts(lines: DataFrame) -> DataFrame:
