@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
-from textmill.operators import profile, readings, tfidf, tokens
+from textmill.functions.text import render_list
+from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.session import new_work_dir
 from textmill.sources import posts, readings as reading_source
@@ -286,3 +287,29 @@ def write_year_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "year-buckets")
     sinks.write_year_buckets(ingest_readings(spark, data_dir), folder)
     return sinks.read_year_buckets(spark, folder)
+
+
+# ------------------------------------------------- approximate answers
+
+
+def approx_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_document_frequency(remove_stopwords(spark, data_dir))
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return sketches.approx_vocabulary_size(remove_stopwords(spark, data_dir), lexicon)
+
+
+def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    terms = profile.line_terms(text_documents(spark, data_dir), rules_for(spark, data_dir))
+    return sketches.approx_top_items(terms.select("terms"), k=100)
+
+
+def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = rules_for(spark, data_dir)
+    sentences = text_documents(spark, data_dir).select(
+        F.explode(tokens.sentence_terms(F.col("line"), rules)).alias("terms")
+    )
+    items = sentences.select(render_list(F.col("terms")).alias("item"))
+    return sketches.approx_distinct_items(items).select(F.col("n_est").alias("n_sentences_est"))
