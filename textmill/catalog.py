@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
+from textmill.functions.rows import with_fields_once
 from textmill.functions.text import render_list
 from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
@@ -154,8 +155,9 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
-    return ingest_posts(spark, data_dir).select(
-        "line_id", "doc_id", tokens.filtered_terms(F.col("text"), rules).alias("terms")
+    posts_df = ingest_posts(spark, data_dir)
+    return with_fields_once(posts_df, terms=tokens.filtered_terms(F.col("text"), rules)).select(
+        "line_id", "doc_id", "terms"
     )
 
 
@@ -308,8 +310,7 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
-    sentences = text_documents(spark, data_dir).select(
-        F.explode(tokens.sentence_terms(F.col("line"), rules)).alias("terms")
-    )
+    arrays = with_fields_once(text_documents(spark, data_dir), _s=tokens.sentence_terms(F.col("line"), rules))
+    sentences = arrays.select(F.explode("_s").alias("terms"))
     items = sentences.select(render_list(F.col("terms")).alias("item"))
     return sketches.approx_distinct_items(items).select(F.col("n_est").alias("n_sentences_est"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmill.functions.rows import with_fields_once
 from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators.dictionary import TextRules
 from textmill.operators.keywords import TOP_K, top_keywords, with_keyword_array
@@ -38,7 +39,7 @@ def line_documents(text_lines: DataFrame) -> DataFrame:
 
 def line_terms(lines: DataFrame, rules: TextRules) -> DataFrame:
     """``line_id, terms``: stop-word-free terms of each line, in order."""
-    return lines.select("line_id", filtered_terms(F.col("line"), rules).alias("terms"))
+    return with_fields_once(lines, terms=filtered_terms(F.col("line"), rules)).select("line_id", "terms")
 
 
 def _count_items(items: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def content_word_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
 
 
 def sentence_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
-    sentences = lines.select(F.explode(sentence_terms(F.col("line"), rules)).alias("terms"))
+    arrays = with_fields_once(lines, _sentences=sentence_terms(F.col("line"), rules))
+    sentences = arrays.select(F.explode("_sentences").alias("terms"))
     return _count_items(sentences.select(render_list(F.col("terms")).alias("item")))
 
 
@@ -76,10 +78,11 @@ def _tagged(kind: str, items: Column) -> Column:
 
 def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K) -> DataFrame:
     """``kind, item, n`` for all four features, from one scan and one shuffle."""
-    docs = lines.select(
-        filtered_terms(F.col("line"), rules).alias("terms"),
-        F.transform(sentence_terms(F.col("line"), rules), render_list).alias("sentences"),
-    )
+    docs = with_fields_once(
+        lines,
+        terms=filtered_terms(F.col("line"), rules),
+        sentences=F.transform(sentence_terms(F.col("line"), rules), render_list),
+    ).select("terms", "sentences")
     docs = with_keyword_array(docs, "terms", k)
     items = F.concat(
         _tagged("token", F.col("terms")),

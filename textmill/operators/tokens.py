@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmill.functions.rows import with_fields_once
 from textmill.functions.text import (
     DIGITS_ONLY,
     SENTENCE_BREAK,
@@ -50,10 +51,15 @@ def content_only(terms: Column, rules: TextRules) -> Column:
     return F.filter(terms, lambda t: is_content_term(t, rules))
 
 
-def explode_terms(df: DataFrame, terms: str | Column, keep: list[str]) -> DataFrame:
-    """One row per array element, with its 0-based position ``pos``."""
-    col = F.col(terms) if isinstance(terms, str) else terms
-    return df.select(*keep, F.posexplode(col).alias("pos", "term"))
+def explode_terms(df: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
+    """One row per array element, with its 0-based position ``pos``.
+
+    The array is evaluated once per row, before the explode, so the
+    non-empty filter Spark infers from the explode cannot pull a second
+    copy of the tokeniser below an earlier repartition.
+    """
+    arrays = with_fields_once(df, _terms=terms)
+    return arrays.select(*keep, F.posexplode("_terms").alias("pos", "term"))
 
 
 def tokenize_docs(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -95,7 +101,5 @@ def sentence_terms(text: Column, rules: TextRules) -> Column:
 
 
 def split_sentences(lines: DataFrame, rules: TextRules, text: str = "line") -> DataFrame:
-    return lines.select(
-        "line_id",
-        F.posexplode(sentence_terms(F.col(text), rules)).alias("sent_no", "terms"),
-    )
+    arrays = with_fields_once(lines.select("line_id", text), _sentences=sentence_terms(F.col(text), rules))
+    return arrays.select("line_id", F.posexplode("_sentences").alias("sent_no", "terms"))

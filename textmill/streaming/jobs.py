@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from textmill.functions.rows import with_fields_once
 from textmill.functions.text import strip_one_cr
 from textmill.operators import profile, tfidf
 from textmill.operators.dictionary import TextRules
@@ -70,7 +71,8 @@ def ingest_posts_stream(
 
 def _post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
     posts = classify_post_lines(lines).where(F.col("reason").isNull())
-    return posts.select("line_id", "doc_id", F.explode(filtered_terms(F.col("text"), rules)).alias("term"))
+    arrays = with_fields_once(posts, _terms=filtered_terms(F.col("text"), rules))
+    return arrays.select("line_id", "doc_id", F.explode("_terms").alias("term"))
 
 
 def term_frequency_stream(
@@ -183,7 +185,7 @@ def token_counts_stream(
     spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True
 ) -> StreamingQuery:
     docs = _text_lines(line_stream(spark, input_path))
-    items = docs.select(F.explode(filtered_terms(F.col("line"), rules)).alias("item"))
+    items = with_fields_once(docs, _terms=filtered_terms(F.col("line"), rules)).select(F.explode("_terms").alias("item"))
     return _counts_job(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")), output, checkpoint, available_now)
 
 
