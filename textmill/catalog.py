@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
-from textmill.functions.rows import with_fields_once
 from textmill.functions.text import render_list
 from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
@@ -156,7 +155,7 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
     posts_df = ingest_posts(spark, data_dir)
-    return with_fields_once(posts_df, terms=tokens.filtered_terms(F.col("text"), rules)).select(
+    return tokens.with_terms(posts_df, F.col("text"), rules, "terms", drop_stops=True).select(
         "line_id", "doc_id", "terms"
     )
 
@@ -310,7 +309,7 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
-    arrays = with_fields_once(text_documents(spark, data_dir), _s=tokens.sentence_terms(F.col("line"), rules))
+    arrays = tokens.with_sentences(text_documents(spark, data_dir), F.col("line"), rules, "_s")
     sentences = arrays.select(F.explode("_s").alias("terms"))
     items = sentences.select(render_list(F.col("terms")).alias("item"))
     return sketches.approx_distinct_items(items).select(F.col("n_est").alias("n_sentences_est"))

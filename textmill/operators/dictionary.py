@@ -43,14 +43,20 @@ def _bounded_values(df: DataFrame, column: str, limit: int, what: str) -> list[s
 
 @dataclass(frozen=True)
 class TextRules:
-    """Compiled token, stop-word and function-word rules."""
+    """Compiled token, stop-word and function-word rules.
 
-    token_regex: str
+    ``token_regex`` is None when the lexicon was too large to compile;
+    ``han_lexicon`` then holds its Han words as a DataFrame, and
+    segmentation runs as joins (:mod:`textmill.operators.segment_join`).
+    """
+
+    token_regex: str | None
     stop_regex: str | None
     function_word_regex: str | None
     han_words: tuple[str, ...]
     stop_terms: tuple[str, ...]
     function_words: tuple[str, ...]
+    han_lexicon: DataFrame | None = None
 
     def token_regex_re2(self) -> str:
         return segment_regex_re2(self.han_words)
@@ -60,6 +66,7 @@ def text_rules(
     lexicon: DataFrame | None,
     stopwords: DataFrame | None,
     extra_stopwords=EXTRA_STOPWORDS,
+    max_compiled_words: int = MAX_DICTIONARY_WORDS,
 ) -> TextRules:
     """Build the rules from a ``lexicon(word, is_content)`` and ``stopwords(term)`` table.
 
@@ -71,10 +78,13 @@ def text_rules(
     """
     han_words: list[str] = []
     function_words: list[str] = []
+    han_lexicon = None
     if lexicon is not None:
-        han_words = _bounded_values(
-            lexicon.where(F.col("word").rlike(HAN_WORD)), "word", MAX_DICTIONARY_WORDS, "lexicon"
-        )
+        han_rows = lexicon.where(F.col("word").rlike(HAN_WORD)).select("word").distinct()
+        if han_rows.count() > max_compiled_words:
+            han_lexicon = han_rows
+        else:
+            han_words = [r.word for r in han_rows.collect()]
         function_words = _bounded_values(
             lexicon.where(~F.col("is_content")), "word", MAX_DICTIONARY_WORDS, "lexicon"
         )
@@ -82,10 +92,11 @@ def text_rules(
     if stopwords is not None:
         stops.update(_bounded_values(stopwords, "term", MAX_STOP_TERMS, "stop list"))
     return TextRules(
-        token_regex=segment_regex(han_words),
+        token_regex=None if han_lexicon is not None else segment_regex(han_words),
         stop_regex=membership_regex(stops),
         function_word_regex=membership_regex(function_words),
         han_words=tuple(sorted(han_words)),
         stop_terms=tuple(sorted(stops)),
         function_words=tuple(sorted(function_words)),
+        han_lexicon=han_lexicon,
     )

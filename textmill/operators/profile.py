@@ -12,15 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.rows import with_fields_once
 from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators.dictionary import TextRules
 from textmill.operators.keywords import TOP_K, top_keywords, with_keyword_array
-from textmill.operators.tokens import (
-    content_only,
-    filtered_terms,
-    sentence_terms,
-)
+from textmill.operators.tokens import content_only, with_sentences, with_terms
 
 # Report labels per feature kind, as written by the original profile job.
 KIND_LABELS = {
@@ -39,7 +34,7 @@ def line_documents(text_lines: DataFrame) -> DataFrame:
 
 def line_terms(lines: DataFrame, rules: TextRules) -> DataFrame:
     """``line_id, terms``: stop-word-free terms of each line, in order."""
-    return with_fields_once(lines, terms=filtered_terms(F.col("line"), rules)).select("line_id", "terms")
+    return with_terms(lines, F.col("line"), rules, "terms", drop_stops=True).select("line_id", "terms")
 
 
 def _count_items(items: DataFrame) -> DataFrame:
@@ -57,7 +52,7 @@ def content_word_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
 
 
 def sentence_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
-    arrays = with_fields_once(lines, _sentences=sentence_terms(F.col("line"), rules))
+    arrays = with_sentences(lines, F.col("line"), rules, "_sentences")
     sentences = arrays.select(F.explode("_sentences").alias("terms"))
     return _count_items(sentences.select(render_list(F.col("terms")).alias("item")))
 
@@ -78,11 +73,9 @@ def _tagged(kind: str, items: Column) -> Column:
 
 def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K) -> DataFrame:
     """``kind, item, n`` for all four features, from one scan and one shuffle."""
-    docs = with_fields_once(
-        lines,
-        terms=filtered_terms(F.col("line"), rules),
-        sentences=F.transform(sentence_terms(F.col("line"), rules), render_list),
-    ).select("terms", "sentences")
+    docs = with_terms(lines, F.col("line"), rules, "terms", drop_stops=True)
+    docs = with_sentences(docs, F.col("line"), rules, "_sentences")
+    docs = docs.select("terms", F.transform("_sentences", render_list).alias("sentences"))
     docs = with_keyword_array(docs, "terms", k)
     items = F.concat(
         _tagged("token", F.col("terms")),

@@ -19,6 +19,8 @@ from textmill.functions.text import (
     extract_tokens,
 )
 from textmill.operators.dictionary import TextRules
+from textmill.operators.segment_join import with_terms_by_join
+from textmill.session import reliable_checkpoint
 
 
 def word_runs(text: Column) -> Column:
@@ -27,7 +29,13 @@ def word_runs(text: Column) -> Column:
 
 
 def segment(text: Column, rules: TextRules) -> Column:
-    """Forward longest-match segmentation of ``text`` into an array of terms."""
+    """Forward longest-match segmentation of ``text`` into an array of terms.
+
+    Needs compiled rules; :func:`with_terms` also handles a lexicon that
+    is too large to compile.
+    """
+    if rules.token_regex is None:
+        raise ValueError("the lexicon is too large to compile; use with_terms")
     return extract_tokens(text, rules.token_regex)
 
 
@@ -62,6 +70,30 @@ def explode_terms(df: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
     return arrays.select(*keep, F.posexplode("_terms").alias("pos", "term"))
 
 
+def with_terms(df: DataFrame, text: Column, rules: TextRules, out: str = "terms", drop_stops: bool = False) -> DataFrame:
+    """``df`` plus ``out``, the segmented terms of ``text`` (stop words removed if asked)."""
+    if rules.token_regex is not None:
+        terms = segment(text, rules)
+        return with_fields_once(df, **{out: without_stopwords(terms, rules) if drop_stops else terms})
+    joined = with_terms_by_join(df, text, rules.han_lexicon, out)
+    return joined.withColumn(out, without_stopwords(F.col(out), rules)) if drop_stops else joined
+
+
+def with_sentences(df: DataFrame, text: Column, rules: TextRules, out: str = "sentences") -> DataFrame:
+    """``df`` plus ``out``: the stop-word-free sentences of ``text`` (see :func:`sentence_terms`)."""
+    if rules.token_regex is not None:
+        return with_fields_once(df, **{out: sentence_terms(text, rules)})
+    base = reliable_checkpoint(df.withColumn("_srow", F.monotonically_increasing_id()).withColumn("_stext", text))
+    pieces = base.select("_srow", F.posexplode(F.split("_stext", SENTENCE_BREAK)).alias("piece_no", "piece"))
+    terms = with_terms(pieces, F.col("piece"), rules, "terms", drop_stops=True).where(F.size("terms") > 0)
+    per_row = terms.groupBy("_srow").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "terms"))), lambda x: x["terms"]).alias(out)
+    )
+    joined = base.join(per_row, on="_srow", how="left")
+    empty = F.array().cast("array<array<string>>")
+    return joined.withColumn(out, F.coalesce(F.col(out), empty)).drop("_srow", "_stext")
+
+
 def tokenize_docs(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Tokens at letter/digit boundaries, without a dictionary."""
     return explode_terms(docs, word_runs(F.col(text)), keep)
@@ -69,7 +101,8 @@ def tokenize_docs(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
 
 def segment_docs(docs: DataFrame, rules: TextRules, keep: list[str], text: str = "text") -> DataFrame:
     """Dictionary-segmented tokens, one row per token with its position."""
-    return explode_terms(docs, segment(F.col(text), rules), keep)
+    arrays = with_terms(docs, F.col(text), rules, "_terms")
+    return arrays.select(*keep, F.posexplode("_terms").alias("pos", "term"))
 
 
 def remove_stopwords(tokens: DataFrame, rules: TextRules) -> DataFrame:
@@ -101,5 +134,5 @@ def sentence_terms(text: Column, rules: TextRules) -> Column:
 
 
 def split_sentences(lines: DataFrame, rules: TextRules, text: str = "line") -> DataFrame:
-    arrays = with_fields_once(lines.select("line_id", text), _sentences=sentence_terms(F.col(text), rules))
+    arrays = with_sentences(lines.select("line_id", text), F.col(text), rules, "_sentences")
     return arrays.select("line_id", F.posexplode("_sentences").alias("sent_no", "terms"))
