@@ -24,8 +24,13 @@ def term_frequency(tokens: DataFrame) -> DataFrame:
 
 
 def document_frequency(tf: DataFrame) -> DataFrame:
-    """``term, df``: the number of distinct posts holding each term."""
-    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``term, df``: the number of distinct posts holding each term.
+
+    Counted as the posts whose ``tf`` is positive, which is every TF row.
+    Reading ``tf`` keeps the TF aggregate intact in this branch, so Spark
+    reuses the TF shuffle instead of tokenising the corpus a second time.
+    """
+    return tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"))
 
 
 def corpus_size(lines: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def top_weighted_terms(weights: DataFrame, k: int = 3) -> DataFrame:
 
 def corpus_vocabulary(tf: DataFrame, size: DataFrame) -> DataFrame:
     """``term, df, cf, idf, idf_real`` for every term."""
-    per_term = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("cf"))
+    per_term = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("cf"))
     with_n = per_term.crossJoin(F.broadcast(size.select("n_docs")))
     return with_n.select(
         "term",

@@ -3,8 +3,7 @@
 Every micro-batch writes the rows it changed into its own partition,
 ``batch_id=<n>``, replacing that partition if the batch is replayed after
 a failure, so a batch is never counted twice. Reading the table takes, for
-each key, the row from the latest batch that wrote it. ``compact`` folds
-all batches into one snapshot partition when the log grows long.
+each key, the row from the latest batch that wrote it.
 """
 
 from __future__ import annotations
