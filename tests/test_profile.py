@@ -40,3 +40,15 @@ def test_ranks(spark):
     assert {v for k, v in ranks.items() if EXPECTED[k] == 1} == {7}
     within = {(x.kind, x.item): x.rank for x in profile.rank_within_kind(counts).collect()}
     assert within[("keyword", "fox")] == 1 and within[("keyword", "42")] == 2
+
+
+def test_counts_by_source_sum_to_corpus_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from textmill import catalog
+
+    by_source = catalog.profile_counts_by_source(spark, sf001)
+    summed = by_source.groupBy("kind", "item").agg(F.sum("n").cast("bigint").alias("n"))
+    whole = catalog.text_profile_counts(spark, sf001)
+    assert summed.exceptAll(whole).count() == 0 and whole.exceptAll(summed).count() == 0
+    assert by_source.select("source_file").distinct().count() > 1

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
-from textmill.functions.text import render_list
+from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.session import new_work_dir
@@ -216,6 +216,14 @@ def text_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.text_profile_counts(text_documents(spark, data_dir), rules_for(spark, data_dir))
 
 
+def profile_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``source_file, kind, item, n``: the four profile features counted per source file."""
+    lines = spread(read_table(spark, data_dir, "text_lines")).select(
+        "line_id", "source_file", strip_one_cr(F.col("value")).alias("line")
+    )
+    return profile.text_profile_counts(lines, rules_for(spark, data_dir), by=("source_file",))
+
+
 def rank_profile_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rank_by_count(text_profile_counts(spark, data_dir))
 

@@ -71,11 +71,15 @@ def _tagged(kind: str, items: Column) -> Column:
     return F.transform(items, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("item")))
 
 
-def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K) -> DataFrame:
-    """``kind, item, n`` for all four features, from one scan and one shuffle."""
+def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K, by: tuple[str, ...] = ()) -> DataFrame:
+    """``*by, kind, item, n`` for all four features, from one scan and one shuffle.
+
+    ``by`` names extra columns of ``lines`` (such as the source file) to
+    count within; map-side partial aggregation keeps a large group cheap.
+    """
     docs = with_terms(lines, F.col("line"), rules, "terms", drop_stops=True)
     docs = with_sentences(docs, F.col("line"), rules, "_sentences")
-    docs = docs.select("terms", F.transform("_sentences", render_list).alias("sentences"))
+    docs = docs.select(*by, "terms", F.transform("_sentences", render_list).alias("sentences"))
     docs = with_keyword_array(docs, "terms", k)
     items = F.concat(
         _tagged("token", F.col("terms")),
@@ -83,8 +87,8 @@ def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K) -> D
         _tagged("sentence", F.col("sentences")),
         _tagged("content_word", content_only(F.col("terms"), rules)),
     )
-    exploded = docs.select(F.explode(items).alias("x")).select("x.kind", "x.item")
-    return exploded.groupBy("kind", "item").agg(F.count(F.lit(1)).alias("n"))
+    exploded = docs.select(*by, F.explode(items).alias("x")).select(*by, "x.kind", "x.item")
+    return exploded.groupBy(*by, "kind", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
 def kind_label(kind: Column) -> Column:
