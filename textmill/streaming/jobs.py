@@ -28,7 +28,11 @@ from textmill.streaming import store
 LINE_SCHEMA = "line_id bigint, source_file string, value string"
 
 
-def line_stream(spark: SparkSession, input_path: str, files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 16
+
+
+def line_stream(spark: SparkSession, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw lines from Parquet files arriving in ``input_path``, at most ``files_per_batch`` per micro-batch."""
     return spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(input_path)
 
 
@@ -54,7 +58,8 @@ def _counts_job(counts: DataFrame, output: str, checkpoint: str, available_now:
 
 
 def ingest_posts_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append accepted posts to ``output/accepted`` and rejected lines to ``output/rejected``."""
 
@@ -66,7 +71,7 @@ def ingest_posts_stream(
         rejected.write.mode("overwrite").parquet(f"{output}/rejected/batch_id={batch_id}")
         classified.unpersist()
 
-    return _run(line_stream(spark, input_path).writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def _post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
@@ -76,17 +81,19 @@ def _post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
 
 
 def term_frequency_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep ``doc_id, term, tf`` current; a repeated id adds to its post's counts."""
-    counts = _post_tokens(line_stream(spark, input_path), rules).groupBy("doc_id", "term").agg(
+    counts = _post_tokens(line_stream(spark, input_path, files_per_batch), rules).groupBy("doc_id", "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
     return _counts_job(counts, output, checkpoint, available_now)
 
 
 def document_frequency_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the DF of every term and the corpus size N current.
 
@@ -94,7 +101,7 @@ def document_frequency_stream(
     repeated id never raises DF twice; every line also contributes one
     ``line`` row, whose count is N.
     """
-    lines = line_stream(spark, input_path)
+    lines = line_stream(spark, input_path, files_per_batch)
     pairs = _post_tokens(lines, rules).select(F.lit("term").alias("kind"), F.col("term").alias("key"), F.col("doc_id").alias("member"))
     line_rows = lines.select(F.lit("line").alias("kind"), F.lit("").alias("key"), F.col("line_id").cast("string").alias("member"))
     counts = (
@@ -115,7 +122,7 @@ def read_document_frequency(spark: SparkSession, output: str) -> DataFrame:
 
 def tfidf_stream(
     spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules,
-    idf: str = "integer", available_now: bool = True,
+    idf: str = "integer", available_now: bool = True, files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the TF-IDF weights of all posts current as lines arrive.
 
@@ -171,7 +178,7 @@ def tfidf_stream(
         changed_tf.unpersist()
         n_new.unpersist()
 
-    return _run(line_stream(spark, input_path).writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 # --------------------------------------------------------- free text
@@ -182,18 +189,20 @@ def _text_lines(lines: DataFrame) -> DataFrame:
 
 
 def token_counts_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    docs = _text_lines(line_stream(spark, input_path))
+    docs = _text_lines(line_stream(spark, input_path, files_per_batch))
     items = with_fields_once(docs, _terms=filtered_terms(F.col("line"), rules)).select(F.explode("_terms").alias("item"))
     return _counts_job(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")), output, checkpoint, available_now)
 
 
 def profile_counts_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """All four profile features; each arriving line is ranked for keywords on its own."""
-    docs = _text_lines(line_stream(spark, input_path))
+    docs = _text_lines(line_stream(spark, input_path, files_per_batch))
     counts = profile.text_profile_counts(docs, rules)
     return _counts_job(counts, output, checkpoint, available_now)
 
@@ -202,7 +211,8 @@ def profile_counts_stream(
 
 
 def readings_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append parsed readings to ``output/table`` (partitioned by bucket), bad lines to ``output/quarantine``."""
 
@@ -219,13 +229,14 @@ def readings_stream(
         bad.write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
         classified.unpersist()
 
-    return _run(line_stream(spark, input_path).writeStream.foreachBatch(write), checkpoint, available_now)
+    return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def year_range_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    readings = classify_reading_lines(line_stream(spark, input_path)).where(F.col("reason").isNull())
+    readings = classify_reading_lines(line_stream(spark, input_path, files_per_batch)).where(F.col("reason").isNull())
     counts = readings.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")
     )
