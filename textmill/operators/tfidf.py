@@ -6,7 +6,7 @@ of the TF rows by term, so a term found in most posts sends one partial
 row per task; the TF-DF join is left to adaptive execution, which
 broadcasts DF when its measured size is small and otherwise splits the
 skewed join partitions of very common terms. N is a single-row aggregate
-and always broadcast.
+read as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def corpus_size(lines: DataFrame) -> DataFrame:
 
 
 def attach_corpus_size(tf: DataFrame, size: DataFrame) -> DataFrame:
-    # ``size`` is a single-row aggregate, so broadcasting it is always safe.
-    return tf.crossJoin(F.broadcast(size.select("n_docs")))
+    """Every TF row with ``n_docs``, read from the single-row ``size`` as a scalar subquery."""
+    return tf.withColumn("n_docs", size.select("n_docs").scalar())
 
 
 def attach_document_frequency(tf: DataFrame, df: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def top_weighted_terms(weights: DataFrame, k: int = 3) -> DataFrame:
 def corpus_vocabulary(tf: DataFrame, size: DataFrame) -> DataFrame:
     """``term, df, cf, idf, idf_real`` for every term."""
     per_term = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("cf"))
-    with_n = per_term.crossJoin(F.broadcast(size.select("n_docs")))
+    with_n = per_term.withColumn("n_docs", size.select("n_docs").scalar())
     return with_n.select(
         "term",
         "df",

@@ -115,9 +115,9 @@ def document_frequency_stream(
 
 def read_document_frequency(spark: SparkSession, output: str) -> DataFrame:
     rows = store.current(spark, output, ["kind", "key"], "kind string, key string, n bigint")
-    n_docs = rows.where(F.col("kind") == "line").select(F.col("n").alias("n_docs"))
+    n_docs = rows.where(F.col("kind") == "line").select(F.col("n"))
     terms = rows.where(F.col("kind") == "term").select(F.col("key").alias("term"), F.col("n").alias("df"))
-    return terms.crossJoin(F.broadcast(n_docs))
+    return terms.withColumn("n_docs", n_docs.scalar())
 
 
 def tfidf_stream(
@@ -149,17 +149,18 @@ def tfidf_stream(
         changed_df = new_pairs.join(old_df, "term", "left").select(
             "term", (F.coalesce("df", F.lit(0)) + F.col("d")).alias("df")
         )
-        n_old = old_n.select(F.col("n_docs").alias("n_old"))
+        n_old = old_n.agg(F.coalesce(F.max("n_docs"), F.lit(0)).alias("n_old"))
         n_new = (
-            batch.agg(F.count(F.lit(1)).alias("d")).crossJoin(
-                n_old.unionByName(s.createDataFrame([(0,)], "n_old bigint")).agg(F.max("n_old").alias("n_old"))
-            )
+            batch.agg(F.count(F.lit(1)).alias("d"))
+            .withColumn("n_old", n_old.scalar())
             .select("n_old", (F.col("n_old") + F.col("d")).alias("n_docs"))
         ).persist()
         all_df = old_df.join(changed_df.withColumnRenamed("df", "df_new"), "term", "full").select(
             "term", F.coalesce("df_new", "df").alias("df"), F.col("df_new").isNotNull().alias("df_changed")
         )
-        moved = all_df.crossJoin(F.broadcast(n_new)).where(
+        moved = all_df.withColumn("n_old", n_new.select("n_old").scalar()).withColumn(
+            "n_docs", n_new.select("n_docs").scalar()
+        ).where(
             F.col("df_changed")
             | (tfidf.idf_factor(F.col("n_old"), F.col("df"), idf) != tfidf.idf_factor(F.col("n_docs"), F.col("df"), idf))
         ).select("term")
