@@ -11,7 +11,8 @@ from textmill.sources.lines import read_lines, write_lines_by_source
 
 
 def folder(spark, label):
-    return f"{shared_dir(spark)}/tests/{label}-{uuid.uuid4().hex[:8]}"
+    root = shared_dir(spark).removeprefix("file:")
+    return f"{root}/tests/{label}-{uuid.uuid4().hex[:8]}"
 
 
 POSTS = ["p1\tapple apple pear", "p2\tapple plum", "p3\tapple fig fig\tignored", "p4\tpear the kiwi", "orphan", ""]

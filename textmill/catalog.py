@@ -27,7 +27,7 @@ from textmill.operators.dictionary import TextRules, text_rules
 from textmill.session import new_work_dir
 from textmill.sources import posts, readings as reading_source
 from textmill.sources import sinks, term_stats
-from textmill.sources.lines import read_lines, write_lines_by_source
+from textmill.sources.lines import read_lines, spread, write_lines_by_source
 
 _RULES: dict[tuple[str, str], TextRules] = {}
 
@@ -36,20 +36,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large input already arrives in many splits and is left alone; a
-    small file stored as a single row group would otherwise run its whole
-    text processing in one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def rules_for(spark: SparkSession, data_dir: str) -> TextRules:
     """Text rules from ``lexicon`` and ``stopwords`` in ``data_dir`` (built once per session)."""
     key = (spark.sparkContext.applicationId, data_dir)

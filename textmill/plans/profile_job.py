@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from textmill.operators import profile
 from textmill.operators.dictionary import TextRules
 from textmill.operators.positions import ordered_positions
-from textmill.sources.lines import read_lines
+from textmill.sources.lines import read_lines, spread
 from textmill.sources.sinks import checkpoint_counts, write_ordered_lines
 from textmill.functions.text import strip_one_cr
 
 
 def profile_counts_from_files(spark: SparkSession, input_path: str, rules: TextRules) -> DataFrame:
     """``kind, item, n`` over every line of every file under ``input_path``."""
-    lines = read_lines(spark, input_path).select(strip_one_cr(F.col("value")).alias("line"))
+    lines = spread(read_lines(spark, input_path)).select(strip_one_cr(F.col("value")).alias("line"))
     return profile.text_profile_counts(lines, rules)
 
 

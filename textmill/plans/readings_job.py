@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators.positions import ordered_positions
 from textmill.session import delete_own_path, path_exists, rename_path
-from textmill.sources.lines import read_lines
+from textmill.sources.lines import read_lines, spread
 from textmill.sources.readings import ingest_readings, ingest_readings_strict
 from textmill.sources.sinks import read_year_buckets, write_year_buckets
 
@@ -24,7 +24,7 @@ from textmill.sources.sinks import read_year_buckets, write_year_buckets
 def run_year_buckets_job(spark: SparkSession, input_path: str, output: str, strict: bool = False) -> None:
     if path_exists(spark, output):
         raise FileExistsError(f"output folder already exists: {output}")
-    lines = read_lines(spark, input_path).select("value")
+    lines = spread(read_lines(spark, input_path).select("value"))
     readings = ingest_readings_strict(lines) if strict else ingest_readings(lines)
     staging = f"{output.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     try:

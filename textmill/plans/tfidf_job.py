@@ -30,7 +30,7 @@ from textmill.session import (
     write_small_text,
 )
 from textmill.sources import term_stats
-from textmill.sources.lines import read_lines
+from textmill.sources.lines import read_lines, spread
 from textmill.sources.posts import ingest_post_text
 
 STAGES = ("counts", "df", "weights")
@@ -72,7 +72,7 @@ def post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
 def run_counts_stage(spark: SparkSession, input_path: str, work: str, rules: TextRules) -> None:
     """Save TF and N. N counts every line read, blank and rejected ones included."""
     lines = read_lines(spark, input_path).select("value")
-    tf = tfidf.term_frequency(post_tokens(lines, rules))
+    tf = tfidf.term_frequency(post_tokens(spread(lines), rules))
     term_stats.write_tf(tf, work)
     term_stats.write_size(tfidf.corpus_size(lines), work)
 

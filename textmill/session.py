@@ -33,7 +33,12 @@ def ship_by_value(module_name: str) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for intermediate data, from ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate data, from ``spark.checkpoint.dir``.
+
+    ``spark.checkpoint.dir`` is fixed when the application starts; a local
+    session started without it gets a private temporary folder, registered
+    as the context's checkpoint folder.
+    """
     sc = spark.sparkContext
     path = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
@@ -42,8 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
                 f"{_CHECKPOINT_KEY} is not set; point it at a folder that all executors share"
             )
         path = tempfile.mkdtemp(prefix="textmill-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    elif sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 

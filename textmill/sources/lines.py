@@ -13,6 +13,19 @@ from textmill.operators.positions import ordered_positions
 ROWS_PER_FILE = 2_000_000
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input already arrives in many splits and is left alone; a few
+    small files, or a file stored as a single row group, would otherwise
+    run all of their text processing in a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path``; blank lines are rows.
 
