@@ -48,3 +48,22 @@ def test_isolated_terms_stay_candidates(spark):
     out = rank_batch(pa.array([["solo"], ["x", "x"]], pa.list_(pa.string())))
     assert out["term"].to_pylist() == ["solo", "x"]
     assert out["score"].tolist() == [150_000_000, 150_000_000]
+
+
+def test_cooccurrence_edges_match_degrees(spark):
+    from pyspark.sql import functions as F
+
+    from textmill.operators.keywords import cooccurrence_counts
+
+    rng = random.Random(11)
+    docs = [(i, [rng.choice("abcdefg") for _ in range(rng.randint(0, 12))]) for i in range(150)]
+    df = spark.createDataFrame(docs, "line_id bigint, terms array<string>")
+    pairs = cooccurrence_counts(df)
+    expected = {}
+    for _, seq in docs:
+        edges = {tuple(sorted((a, b))) for i, a in enumerate(seq) for b in seq[i + 1:i + 5] if a != b}
+        for e in edges:
+            expected[e] = expected.get(e, 0) + 1
+    assert {(r.term_a, r.term_b): r.n_docs for r in pairs.collect()} == expected
+    degrees = rank_terms(df, ["line_id"]).agg(F.sum("degree")).first()[0]
+    assert 2 * sum(expected.values()) == degrees

@@ -155,6 +155,12 @@ def post_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked.groupBy("term").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def post_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``term_a, term_b, n_lines``: post lines whose keyword graph links the two terms."""
+    pairs = kw.cooccurrence_counts(_post_terms(spark, data_dir))
+    return pairs.select("term_a", "term_b", F.col("n_docs").alias("n_lines"))
+
+
 # ------------------------------------------------------------ free text
 
 

@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -190,3 +190,26 @@ def with_keyword_array(
 def top_keywords(docs: DataFrame, id_cols: list[str], terms_col: str = "terms", k: int = TOP_K) -> DataFrame:
     """Up to ``k`` keywords per document: ``*id_cols, rank, term, score``."""
     return rank_terms(docs, id_cols, terms_col, top_k=k).select(*id_cols, "rank", "term", "score")
+
+
+def window_pairs(terms: Column, window: int = WINDOW) -> Column:
+    """Distinct unordered pairs of distinct terms at most ``window`` positions apart.
+
+    These are the edges of the keyword graph of one document; each
+    position contributes at most ``window`` pairs.
+    """
+    pairs = [
+        F.arrays_zip(terms.alias("a"), F.slice(terms, d + 1, F.greatest(F.size(terms) - d, F.lit(0))).alias("b"))
+        for d in range(1, window + 1)
+    ]
+    zipped = F.filter(F.flatten(F.array(*pairs)), lambda x: x["b"].isNotNull() & (x["a"] != x["b"]))
+    ordered = F.transform(
+        zipped, lambda x: F.struct(F.least(x["a"], x["b"]).alias("term_a"), F.greatest(x["a"], x["b"]).alias("term_b"))
+    )
+    return F.array_distinct(ordered)
+
+
+def cooccurrence_counts(docs: DataFrame, terms_col: str = "terms", window: int = WINDOW) -> DataFrame:
+    """``term_a, term_b, n_docs``: documents in which the two terms are linked."""
+    edges = docs.select(F.explode(window_pairs(F.col(terms_col), window)).alias("e"))
+    return edges.groupBy("e.term_a", "e.term_b").agg(F.count(F.lit(1)).alias("n_docs"))
