@@ -30,15 +30,21 @@ MAX_STOP_TERMS = 200_000
 HAN_WORD = r"^\p{IsHan}+\z"
 
 
-def _bounded_values(df: DataFrame, column: str, limit: int, what: str) -> list[str]:
+def _take_at_most(df: DataFrame, column: str, limit: int) -> list[str] | None:
+    """The distinct values of ``column``, or None when there are more than ``limit``.
+
+    At most ``limit + 1`` values ever reach the driver.
+    """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull()).distinct()
-    n = values.count()
-    if n > limit:
-        raise ValueError(
-            f"{what} has {n} distinct entries, more than the {limit} that can be "
-            "compiled into a plan"
-        )
-    return [r.v for r in values.collect()]
+    rows = values.limit(limit + 1).collect()
+    return None if len(rows) > limit else [r.v for r in rows]
+
+
+def _bounded_values(df: DataFrame, column: str, limit: int, what: str) -> list[str]:
+    values = _take_at_most(df, column, limit)
+    if values is None:
+        raise ValueError(f"{what} has more than the {limit} distinct entries that can be compiled into a plan")
+    return values
 
 
 @dataclass(frozen=True)
@@ -81,10 +87,11 @@ def text_rules(
     han_lexicon = None
     if lexicon is not None:
         han_rows = lexicon.where(F.col("word").rlike(HAN_WORD)).select("word").distinct()
-        if han_rows.count() > max_compiled_words:
+        compiled = _take_at_most(han_rows, "word", max_compiled_words)
+        if compiled is None:
             han_lexicon = han_rows
         else:
-            han_words = [r.word for r in han_rows.collect()]
+            han_words = compiled
         function_words = _bounded_values(
             lexicon.where(~F.col("is_content")), "word", MAX_DICTIONARY_WORDS, "lexicon"
         )
