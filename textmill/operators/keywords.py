@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,24 +192,57 @@ def top_keywords(docs: DataFrame, id_cols: list[str], terms_col: str = "terms",
     return rank_terms(docs, id_cols, terms_col, top_k=k).select(*id_cols, "rank", "term", "score")
 
 
-def window_pairs(terms: Column, window: int = WINDOW) -> Column:
-    """Distinct unordered pairs of distinct terms at most ``window`` positions apart.
+def edge_counts_batch(terms: pa.ListArray, window: int = WINDOW) -> dict[str, pa.Array]:
+    """Keyword-graph edges of every document in ``terms``, counted over the batch.
 
-    These are the edges of the keyword graph of one document; each
-    position contributes at most ``window`` pairs.
+    Returns ``term_a < term_b`` (code-point order) and ``n``, the number of
+    documents in the batch whose graph holds that edge.
     """
-    pairs = [
-        F.arrays_zip(terms.alias("a"), F.slice(terms, d + 1, F.greatest(F.size(terms) - d, F.lit(0))).alias("b"))
-        for d in range(1, window + 1)
-    ]
-    zipped = F.filter(F.flatten(F.array(*pairs)), lambda x: x["b"].isNotNull() & (x["a"] != x["b"]))
-    ordered = F.transform(
-        zipped, lambda x: F.struct(F.least(x["a"], x["b"]).alias("term_a"), F.greatest(x["a"], x["b"]).alias("term_b"))
-    )
-    return F.array_distinct(ordered)
+    offsets = terms.offsets.to_numpy()
+    values = terms.flatten()
+    if len(values) == 0:
+        return {"term_a": pa.array([], pa.string()), "term_b": pa.array([], pa.string()), "n": pa.array([], pa.int64())}
+    line_of = np.repeat(np.arange(len(terms), dtype=np.int64), np.diff(offsets))
+    encoded = pc.dictionary_encode(values)
+    dictionary = encoded.dictionary
+    n_terms = len(dictionary)
+    rank = np.empty(n_terms, dtype=np.int64)
+    rank[pc.sort_indices(dictionary).to_numpy()] = np.arange(n_terms)
+    by_rank = dictionary.take(pc.sort_indices(dictionary))
+    code = rank[encoded.indices.to_numpy().astype(np.int64)]
+    keys = []
+    for d in range(1, window + 1):
+        if len(code) <= d:
+            break
+        same = (line_of[:-d] == line_of[d:]) & (code[:-d] != code[d:])
+        a, b, line = code[:-d][same], code[d:][same], line_of[:-d][same]
+        lo, hi = np.minimum(a, b), np.maximum(a, b)
+        keys.append((line * n_terms + lo) * n_terms + hi)
+    if not keys:
+        return {"term_a": pa.array([], pa.string()), "term_b": pa.array([], pa.string()), "n": pa.array([], pa.int64())}
+    per_doc = np.unique(np.concatenate(keys))
+    pairs, n = np.unique(per_doc % (n_terms * n_terms), return_counts=True)
+    return {
+        "term_a": by_rank.take(pa.array(pairs // n_terms)),
+        "term_b": by_rank.take(pa.array(pairs % n_terms)),
+        "n": pa.array(n.astype(np.int64)),
+    }
+
+
+def _edge_counter(terms_col: str, window: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(edge_counts_batch(batch.column(terms_col), window))
+
+    return run
 
 
 def cooccurrence_counts(docs: DataFrame, terms_col: str = "terms", window: int = WINDOW) -> DataFrame:
-    """``term_a, term_b, n_docs``: documents in which the two terms are linked."""
-    edges = docs.select(F.explode(window_pairs(F.col(terms_col), window)).alias("e"))
-    return edges.groupBy("e.term_a", "e.term_b").agg(F.count(F.lit(1)).alias("n_docs"))
+    """``term_a, term_b, n_docs``: documents whose keyword graph links the two terms.
+
+    Each Arrow batch counts its own edges in NumPy (the graph construction
+    of :func:`rank_batch`); Spark sums the per-batch counts by pair.
+    """
+    slim = docs.select(F.col(terms_col).alias("terms"))
+    edges = slim.mapInArrow(_edge_counter("terms", window), "term_a string, term_b string, n bigint")
+    return edges.groupBy("term_a", "term_b").agg(F.sum("n").cast("bigint").alias("n_docs"))
