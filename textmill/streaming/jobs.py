@@ -175,13 +175,27 @@ def tfidf_stream(
         store.upsert(changed_tf.select("doc_id", "term", "tf"), tf_path, batch_id)
         store.upsert(changed_df, df_path, batch_id)
         store.upsert(n_new.select(F.lit("n").alias("key"), "n_docs"), n_path, batch_id)
-        store.upsert(weights, w_path, batch_id)
+        store.upsert(weights.drop("n_docs"), w_path, batch_id)
         changed_tf.unpersist()
         n_new.unpersist()
 
     return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+def read_tfidf_weights(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``doc_id, term, tf, df, n_docs, weight``; N is attached when reading.
+
+    N changes with every line, so it is kept once in its own store rather
+    than on every weight row; a weight row is rewritten only when its value
+    can change.
+    """
+    weights = store.current(
+        spark, f"{output}/weights", ["doc_id", "term"], "doc_id string, term string, tf bigint, df bigint, weight double"
+    )
+    n = store.current(spark, f"{output}/n", ["key"], "key string, n_docs bigint").select("n_docs")
+    return weights.withColumn("n_docs", n.scalar()).select("doc_id", "term", "tf", "df", "n_docs", "weight")
+
+
 # --------------------------------------------------------- free text
 
 
