@@ -24,6 +24,8 @@ from textmill.operators import keywords as kw
 from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
+from textmill.plans import quarantine
+from textmill.plans.strict import run_strict
 from textmill.session import new_work_dir
 from textmill.sources import posts, readings as reading_source
 from textmill.sources import sinks, term_stats
@@ -58,9 +60,8 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rejected_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from textmill.plans.quarantine import split_post_lines
-
-    return split_post_lines(spark, post_lines(spark, data_dir))
+    """Rejected export lines with reasons, stored apart from the accepted posts."""
+    return quarantine.split_post_lines(spark, post_lines(spark, data_dir))
 
 
 def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,15 +238,12 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict parse run as a job: all rows, or none when a bad temperature stops it."""
-    from textmill.plans.strict import run_strict
-
     return run_strict(reading_source.ingest_readings_strict(reading_lines(spark, data_dir)))
 
 
 def quarantine_rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from textmill.plans.quarantine import split_reading_lines
-
-    return split_reading_lines(spark, reading_lines(spark, data_dir))
+    """Dropped log lines with reasons, stored apart from the parsed readings."""
+    return quarantine.split_reading_lines(spark, reading_lines(spark, data_dir))
 
 
 def rolled_over_readings(spark: SparkSession, data_dir: str) -> DataFrame:

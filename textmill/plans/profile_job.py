@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from textmill.operators import profile
 from textmill.operators.dictionary import TextRules
 from textmill.operators.positions import ordered_positions
-from textmill.sources.lines import read_lines, spread
+from textmill.sources.lines import read_lines, read_numbered_lines, spread
 from textmill.sources.sinks import checkpoint_counts, write_ordered_lines
 from textmill.functions.text import strip_one_cr
 
@@ -49,8 +49,6 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     Part files are numbered in name order, which is the order the sorted
     ranges were written in.
     """
-    from textmill.sources.lines import read_numbered_lines
-
     numbered = read_numbered_lines(spark, output).withColumn("_file", F.element_at(F.split("file", "/"), -1))
     return ordered_positions(numbered, [], ["_file", "line_no"]).select(
         F.col("pos").cast("bigint").alias("pos"), F.col("value").alias("line")
