@@ -50,3 +50,14 @@ def test_term_frequency_stream_upserts_across_a_restart(spark):
     lines = lines_df(spark, FIRST + SECOND)
     tokens = remove_stopwords(segment_docs(ingest_posts(lines), r, ["line_id", "doc_id"]), r)
     assert got == sorted(tuple(x) for x in tfidf.term_frequency(tokens).collect())
+
+
+def test_store_snapshots_keep_latest_values(spark):
+    path = folder(spark, "store")
+    schema = "k string, v bigint"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]):
+        store.upsert(spark.createDataFrame(rows, schema), path, batch_id)
+        store.maybe_snapshot(spark, path, ["k"], schema, batch_id, every=2)
+    assert store.latest_snapshot(spark, path) == 3
+    got = sorted(tuple(r) for r in store.current(spark, path, ["k"], schema).collect())
+    assert got == [("a", 5), ("b", 4), ("c", 3)]

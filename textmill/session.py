@@ -81,6 +81,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the entries directly under the folder ``path``."""
+    fs, jpath = _jvm_fs(spark, path)
+    return [status.getPath().toString() for status in fs.listStatus(jpath)]
+
+
 def is_complete_output(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -42,15 +42,18 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _upsert_counts(path: str):
+def _upsert_counts(path: str, keys: list[str], schema):
     def write(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, path, batch_id)
+        store.maybe_snapshot(batch.sparkSession, path, keys, schema, batch_id)
 
     return write
 
 
-def _counts_job(counts: DataFrame, output: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(output))
+def _counts_job(
+    counts: DataFrame, keys: list[str], output: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(output, keys, counts.schema))
     return _run(writer, checkpoint, available_now)
 
 
@@ -88,7 +91,7 @@ def term_frequency_stream(
     counts = _post_tokens(line_stream(spark, input_path, files_per_batch), rules).groupBy("doc_id", "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
-    return _counts_job(counts, output, checkpoint, available_now)
+    return _counts_job(counts, ["doc_id", "term"], output, checkpoint, available_now)
 
 
 def document_frequency_stream(
@@ -110,7 +113,7 @@ def document_frequency_stream(
         .groupBy("kind", "key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _counts_job(counts, output, checkpoint, available_now)
+    return _counts_job(counts, ["kind", "key"], output, checkpoint, available_now)
 
 
 def read_document_frequency(spark: SparkSession, output: str) -> DataFrame:
@@ -176,6 +179,13 @@ def tfidf_stream(
         store.upsert(changed_df, df_path, batch_id)
         store.upsert(n_new.select(F.lit("n").alias("key"), "n_docs"), n_path, batch_id)
         store.upsert(weights.drop("n_docs"), w_path, batch_id)
+        for path, keys, schema in (
+            (tf_path, ["doc_id", "term"], "doc_id string, term string, tf bigint"),
+            (df_path, ["term"], "term string, df bigint"),
+            (n_path, ["key"], "key string, n_docs bigint"),
+            (w_path, ["doc_id", "term"], "doc_id string, term string, tf bigint, df bigint, weight double"),
+        ):
+            store.maybe_snapshot(s, path, keys, schema, batch_id)
         changed_tf.unpersist()
         n_new.unpersist()
 
@@ -209,7 +219,8 @@ def token_counts_stream(
 ) -> StreamingQuery:
     docs = _text_lines(line_stream(spark, input_path, files_per_batch))
     items = with_fields_once(docs, _terms=filtered_terms(F.col("line"), rules)).select(F.explode("_terms").alias("item"))
-    return _counts_job(items.groupBy("item").agg(F.count(F.lit(1)).alias("n")), output, checkpoint, available_now)
+    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    return _counts_job(counts, ["item"], output, checkpoint, available_now)
 
 
 def profile_counts_stream(
@@ -219,7 +230,7 @@ def profile_counts_stream(
     """All four profile features; each arriving line is ranked for keywords on its own."""
     docs = _text_lines(line_stream(spark, input_path, files_per_batch))
     counts = profile.text_profile_counts(docs, rules)
-    return _counts_job(counts, output, checkpoint, available_now)
+    return _counts_job(counts, ["kind", "item"], output, checkpoint, available_now)
 
 
 # ---------------------------------------------------------- readings
@@ -255,5 +266,5 @@ def year_range_stream(
     counts = readings.groupBy("year").agg(
         F.count(F.lit(1)).alias("n_readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")
     )
-    return _counts_job(counts, output, checkpoint, available_now)
+    return _counts_job(counts, ["year"], output, checkpoint, available_now)
 

@@ -1,9 +1,16 @@
 """A result table kept current by micro-batches: upserts by key, replay-safe.
 
-Every micro-batch writes the rows it changed into its own partition,
-``batch_id=<n>``, replacing that partition if the batch is replayed after
-a failure, so a batch is never counted twice. Reading the table takes, for
-each key, the row from the latest batch that wrote it.
+Layout under the table folder:
+
+* ``log/batch_id=<n>``: the rows micro-batch ``n`` changed. A replayed batch
+  overwrites its own partition, so a batch is never counted twice.
+* ``snapshots/upto=<n>``: every row current after batch ``n``, written
+  every few batches once the previous snapshot is committed.
+
+Reading takes the latest committed snapshot and only the log partitions
+after it (pruned by ``batch_id``), then keeps, for each key, the row from
+the latest batch. The cost of a read therefore follows the table size and
+the recent batches, not the whole history.
 """
 
 from __future__ import annotations
@@ -11,19 +18,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.session import path_exists
+from textmill.session import child_paths, is_complete_output, path_exists
+
+SNAPSHOT_EVERY = 20
+
+
+def _log(path: str) -> str:
+    return f"{path.rstrip('/')}/log"
+
+
+def _snapshot(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/snapshots/upto={batch_id}"
 
 
 def upsert(rows: DataFrame, path: str, batch_id: int) -> None:
     """Record ``rows`` (new values for their keys) as batch ``batch_id``."""
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    rows.write.mode("overwrite").parquet(f"{_log(path)}/batch_id={batch_id}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id of the newest committed snapshot, if any."""
+    folder = f"{path.rstrip('/')}/snapshots"
+    if not path_exists(spark, folder):
+        return None
+    done = []
+    for child in child_paths(spark, folder):
+        name = child.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("upto=") and is_complete_output(spark, child):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
 
 
-def current(spark: SparkSession, path: str, keys: list[str], empty_schema: str) -> DataFrame:
-    """The latest row per key over all recorded batches."""
-    if not path_exists(spark, path):
+def current(spark: SparkSession, path: str, keys: list[str], empty_schema) -> DataFrame:
+    """The latest row per key."""
+    snap = latest_snapshot(spark, path)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(_snapshot(path, snap)).withColumn("batch_id", F.lit(snap)))
+    if path_exists(spark, _log(path)):
+        log = spark.read.parquet(_log(path))
+        parts.append(log if snap is None else log.where(F.col("batch_id") > snap))
+    if not parts:
         return spark.createDataFrame([], empty_schema)
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def maybe_snapshot(
+    spark: SparkSession, path: str, keys: list[str], empty_schema, batch_id: int, every: int = SNAPSHOT_EVERY
+) -> None:
+    """After every ``every``-th batch, save the current rows as a snapshot."""
+    if (batch_id + 1) % every:
+        return
+    target = _snapshot(path, batch_id)
+    if is_complete_output(spark, target):
+        return
+    current(spark, path, keys, empty_schema).write.mode("overwrite").parquet(target)
