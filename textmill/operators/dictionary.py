@@ -19,7 +19,7 @@ from textmill.functions.text import (
     segment_regex_re2,
 )
 
-# The two stop words the original jobs add to the library's stop list.
+# Two stop words always added to the stop list, on top of the table's entries.
 EXTRA_STOPWORDS = ("一直", "觉得")
 
 # Upper bounds on what is compiled into a plan. A dictionary beyond them

@@ -17,7 +17,7 @@ from textmill.operators.dictionary import TextRules
 from textmill.operators.keywords import TOP_K, top_keywords, with_keyword_array
 from textmill.operators.tokens import content_only, with_sentences, with_terms
 
-# Report labels per feature kind, as written by the original profile job.
+# Report labels per feature kind: the text written before each item in the reports.
 KIND_LABELS = {
     "token": "分词：",
     "keyword": "关键词：",

@@ -48,7 +48,7 @@ def attach_document_frequency(tf: DataFrame, df: DataFrame) -> DataFrame:
 
 
 def idf_factor(n_docs: Column, df: Column, idf: str = "integer") -> Column:
-    """``ln(N div df)`` (the original integer division) or ``ln(N / df)``."""
+    """``ln(N div df)`` (integer division, the default) or ``ln(N / df)``."""
     if idf == "integer":
         # (N - N mod df) is a multiple of df, so this quotient is exact.
         quotient = ((n_docs - F.pmod(n_docs, df)) / df).cast("bigint")
