@@ -109,3 +109,11 @@ def test_membership_regex(words, probe):
     # \x{..} and \z are Java spellings; translate for Python's re
     py = re.sub(r"\\x\{([0-9a-f]+)\}", lambda m: re.escape(chr(int(m.group(1), 16))), regex).replace("\\z", "\\Z")
     assert (re.search(py, probe) is not None) == (probe in words)
+
+
+def test_supplementary_han_characters(spark):
+    # Words built from CJK Extension B characters (outside the 16-bit range).
+    words = ["\U00020000\U00020001", "北\U00020002", "大学"] + [f"词{chr(0x4E00 + i)}" for i in range(40)]
+    r = rules(spark, words=words)
+    text = "\U00020000\U00020001\U00020003北\U00020002大学x"
+    assert terms_of(spark, r, text) == ["\U00020000\U00020001", "\U00020003", "北\U00020002", "大学", "x"]
