@@ -56,16 +56,20 @@ def with_terms_by_join(df: DataFrame, text: Column, han_words: DataFrame, out: s
         .where(F.col("p") + F.col("l") <= F.length("run"))
         .select("_row", "run_no", "p", "l", F.substring("run", F.col("p") + 1, F.col("l")).alias("cand"))
     )
-    hits = cands.join(words, on="cand", how="inner").groupBy("_row", "run_no", "p").agg(F.max("l").alias("l"))
+    # Every join here is between large inputs (this path exists because the
+    # lexicon is too large to ship whole), so none of them is broadcast.
+    # Every join here pairs large inputs (this path exists because the lexicon
+    # is too large to ship whole), so all of them are sort-merge joins.
+    hits = cands.join(words.hint("merge"), on="cand", how="inner").groupBy("_row", "run_no", "p").agg(F.max("l").alias("l"))
     lengths = hits.groupBy("_row", "run_no").agg(
         F.map_from_entries(F.collect_list(F.struct("p", "l"))).alias("lengths")
     )
-    walked = han.join(lengths, on=["_row", "run_no"], how="left").select(
+    walked = han.join(lengths.hint("merge"), on=["_row", "run_no"], how="left").select(
         "_row", "run_no", _walk(F.col("run"), F.coalesce(F.col("lengths"), F.create_map().cast("map<int,int>"))).alias("toks")
     )
     other = runs.where(~F.col("is_han")).select("_row", "run_no", F.array("run").alias("toks"))
     per_row = walked.unionByName(other).groupBy("_row").agg(
         F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "toks"))), lambda x: x["toks"])).alias(out)
     )
-    joined = base.join(per_row, on="_row", how="left")
+    joined = base.join(per_row.hint("merge"), on="_row", how="left")
     return joined.withColumn(out, F.coalesce(F.col(out), F.array().cast("array<string>"))).drop("_row", "_text")

@@ -89,7 +89,7 @@ def with_sentences(df: DataFrame, text: Column, rules: TextRules, out: str = "se
     per_row = terms.groupBy("_srow").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("piece_no", "terms"))), lambda x: x["terms"]).alias(out)
     )
-    joined = base.join(per_row, on="_srow", how="left")
+    joined = base.join(per_row.hint("merge"), on="_srow", how="left")
     empty = F.array().cast("array<array<string>>")
     return joined.withColumn(out, F.coalesce(F.col(out), empty)).drop("_srow", "_stext")
 
