@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_text
 from textmill.llm.line_dedup import drop_repeated_lines
+from textmill.llm.simhash import near_duplicates
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -19,3 +20,10 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     n_lines = F.size(F.split(whole_text("text"), "\n")).cast("long")
     kept = drop_repeated_lines(docs.withColumn("n_lines", n_lines), n_dropped="n_dropped")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near duplicates of every document."""
+    found = near_duplicates(_table(spark, sf_dir, "documents"), words_per_shingle=3, max_bits=2)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select(F.col("doc").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
