@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_text
 from textmill.llm.line_dedup import drop_repeated_lines
+from textmill.llm.quality_rules import judge_documents
 from textmill.llm.simhash import near_duplicates
 
 
@@ -27,3 +28,12 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = near_duplicates(_table(spark, sf_dir, "documents"), words_per_shingle=3, max_bits=2)
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select(F.col("doc").alias("doc_id"), digits.alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality measures of every document and whether the rules keep it."""
+    judged = judge_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+    return judged.select(
+        F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "stratum", "symbol_share", "repeat_share", "dup_line_share", "capital_share", "toxic_share",
+    )
