@@ -27,7 +27,7 @@ WINDOW = 5
 
 @dataclass(frozen=True)
 class Risk:
-    """At most ``false_rejections`` of the good documents of a stratum are lost, with ``confidence``."""
+    """At most ``false_rejections`` of the good documents of any stratum are lost, with ``confidence``."""
 
     false_rejections: float = 0.05
     confidence: float = 0.9
@@ -133,42 +133,60 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, F.lit(1.0)).otherwise(F.least(top * total, F.lit(1.0)))
 
 
-def choose_cutoffs(measured: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """The cutoff of each rule in each stratum: ``stratum``, ``rule``, ``cutoff``.
+def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
+    """The rules that each stratum gets: ``stratum`` and ``rules``, an array of (rule, cutoff).
 
-    ``measured`` holds labelled documents: ``stratum``, ``good`` and the
-    measures named in ``RULES``. Tests run from the mildest cutoff on and a
-    stricter one rejects no fewer, so those allowed are a run from the start;
-    the confidence is shared out over all rules and strata, the permitted
-    loss over the rules. Of the allowed cutoffs, that with the best balance
-    of bad to good documents rejected is taken; a rule without one is left out.
+    ``labelled`` has ``stratum``, ``good``, ``held_out`` and the measures of
+    ``RULES``. The documents not held out propose for each rule the cutoff
+    with the best balance of bad to good documents rejected, best rule first.
+    The held-out ones then test the first rule, the first two, and so on: a
+    set is allowed if, by the exact binomial bound, it rejects at most the
+    permitted share of good documents. A larger set rejects no fewer, so
+    testing in this order needs no correction; the number of strata does.
     """
     levels = F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.size(F.filter(F.array(*map(F.lit, SHARES)), lambda c: F.col(rule) > c)).alias("level"))
         for rule in RULES
     ])
-    counts = (
-        measured.select("stratum", "good", F.explode(levels).alias("at"))
-        .groupBy("stratum", "at.rule", "at.level")
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    )
-    sizes = measured.groupBy("stratum").agg(F.count_if("good").alias("n"))
-    tests = sizes.agg(F.count(F.lit(1)) * len(RULES)).first()[0]
     # A document at level m exceeds the last m cutoffs of the list.
     beyond = F.sequence(len(SHARES) - F.col("level"), F.lit(len(SHARES) - 1))
-    rejected = (
-        counts.where("level > 0")
-        .select("stratum", "rule", "good", "bad", F.explode(beyond).alias("step"))
+    proposed = (
+        labelled.where(~F.col("held_out"))
+        .select("stratum", "good", F.explode(levels).alias("at"))
+        .where("at.level > 0")
+        .groupBy("stratum", "at.rule", "at.level")
+        .agg(F.sum(F.when(F.col("good"), -risk.price).otherwise(1)).alias("worth"))
+        .select("stratum", "rule", "worth", F.explode(beyond).alias("step"))
         .groupBy("stratum", "rule", "step")
-        .agg(F.sum("good").alias("k"), F.sum("bad").alias("bad"))
-        .join(sizes, "stratum")
+        .agg(F.sum("worth").alias("worth"))
+        .where("worth > 0")
+        .groupBy("stratum", "rule")
+        .agg(F.max(F.struct("worth", -F.col("step"))).alias("best"))
+        .select("stratum", "rule", "best.worth", F.get(F.array(*map(F.lit, SHARES)), -F.col("best.col2")).alias("cutoff"))
     )
-    allowed = binomial_tail(F.col("k"), F.col("n"), risk.false_rejections / len(RULES)) <= (1 - risk.confidence) / max(1, tests)
-    worth = F.col("bad") - risk.price * F.col("k")
-    best = rejected.where(allowed & (worth > 0)).groupBy("stratum", "rule").agg(
-        F.max_by("step", F.struct(worth, -F.col("step"))).alias("step")
+    ranked = F.sort_array(F.collect_list(F.struct("worth", "rule", "cutoff")), asc=False)
+    orders = proposed.groupBy("stratum").agg(ranked.alias("rules"))
+    tested = labelled.where(F.col("held_out") & F.col("good")).join(orders, "stratum")
+    first = F.array_position(F.transform("rules", lambda r: fails(r)), True)
+    counts = tested.groupBy("stratum", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    strata = max(1, orders.count())
+    found = counts.groupBy("stratum").agg(F.collect_list(F.struct("first", "n")).alias("hits"), F.sum("n").alias("n"))
+    lost = lambda j: F.aggregate(
+        F.filter("hits", lambda h: h["first"].between(1, j)), F.lit(0).cast("long"), lambda total, h: total + h["n"]
     )
-    return best.select("stratum", "rule", F.get(F.array(*map(F.lit, SHARES)), F.col("step")).alias("cutoff"))
+    allowed = F.transform(F.sequence(F.lit(1), F.lit(len(RULES))), lambda j: F.struct(lost(j).alias("k"), j.alias("j")))
+    passed = (
+        found.select("stratum", "n", F.explode(allowed).alias("set"))
+        .where(binomial_tail(F.col("set.k"), F.col("n"), risk.false_rejections) <= (1 - risk.confidence) / strata)
+        .groupBy("stratum").agg(F.max("set.j").alias("many"))
+    )
+    return orders.join(passed, "stratum").select("stratum", F.slice("rules", F.lit(1), F.col("many")).alias("rules"))
+
+
+def fails(rule: Column) -> Column:
+    """Whether a document's measure exceeds the cutoff of ``rule``, a (rule, cutoff) of ``choose_cutoffs``."""
+    measures = F.create_map(*[x for name in RULES for x in (F.lit(name), F.col(name))])
+    return F.element_at(measures, rule["rule"]) > rule["cutoff"]
 
 
 def judge_documents(
@@ -181,8 +199,8 @@ def judge_documents(
     ``text_measures``, the measures of ``RULES``, ``base_failed`` (under ten
     words, or over a fifth of them repeated) and ``kept``. ``labels`` has the
     id, ``quality`` and ``toxic`` (0 or 1); a good document has quality 1 and
-    is not toxic. Half of the labels teach the toxic words, the other half
-    sets the cutoffs. A null stratum is one of its own; without labels, only
+    is not toxic. Half of the labels teach the toxic words and propose
+    cutoffs, the other half decides which of them hold. A null stratum is one of its own; without labels, only
     ``base_failed`` decides.
     """
     half = F.pmod(F.xxhash64(F.lit("half"), whole_id(id_col)), F.lit(2))
@@ -204,14 +222,11 @@ def judge_documents(
     })
     measured = reliable_checkpoint(measured)
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    held_out = labels.where(half == 1).select(whole_id(id_col).alias("doc"), good.alias("good")).where(F.col("good").isNotNull())
-    cutoffs = choose_cutoffs(measured.join(held_out, "doc"), risk)
-    limits = cutoffs.groupBy("stratum").agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"max_{r}") for r in RULES])
-    judged = measured.join(limits, "stratum", "left")
-    failed = F.col("base_failed")
-    for rule in RULES:
-        failed = failed | F.coalesce(F.col(rule) > F.col(f"max_{rule}"), F.lit(False))
-    return judged.withColumn("kept", ~failed).drop(*[f"max_{r}" for r in RULES])
+    marks = labels.select(whole_id(id_col).alias("doc"), good.alias("good"), (half == 1).alias("held_out"))
+    rules = choose_cutoffs(measured.join(marks.where(F.col("good").isNotNull()), "doc"), risk)
+    judged = measured.join(rules, "stratum", "left")
+    broken = F.coalesce(F.exists("rules", fails), F.lit(False))
+    return judged.withColumn("kept", ~(F.col("base_failed") | broken)).drop("rules")
 
 
 def keep_good_documents(
