@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_text
 from textmill.llm.line_dedup import drop_repeated_lines
+from textmill.llm.packing import pack_documents
 from textmill.llm.quality_rules import judge_documents
 from textmill.llm.simhash import near_duplicates
 
@@ -15,6 +18,10 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _word_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of all documents without those that an earlier document has, as counts and a digest."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -37,3 +44,11 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "stratum", "symbol_share", "repeat_share", "dup_line_share", "capital_share", "toxic_share",
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    pieces = pack_documents(_table(spark, sf_dir, "documents"), _word_tokenizer(), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
