@@ -12,6 +12,7 @@ segment of its stream.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -89,11 +90,13 @@ class WordTokenizer:
         return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
 
 
-def choose_cuts(points: list[int], costs: list[int], length: int) -> list[int]:
+def choose_cuts(points: list[int], costs: list[int], length: int, goes_on: bool = False) -> list[int]:
     """Of the rising ``points``, those to cut at, so that no gap exceeds ``length``.
 
-    The last point is always cut, and the stream starts at 0. Minimises
-    ``length`` for every sequence plus the cost of every cut.
+    The stream starts at 0 and ends at the last point. Minimises ``length``
+    for every sequence plus the cost of every cut. With ``goes_on``, more
+    will follow: the last sequence stays open, is left out of the result and
+    costs only the tokens that it has.
     """
     points, costs = [0, *points], [0, *costs]
     total, back, queue = [0], [0], deque([0])
@@ -107,20 +110,23 @@ def choose_cuts(points: list[int], costs: list[int], length: int) -> list[int]:
             queue.pop()
         queue.append(j)
     cuts, j = [], len(points) - 1
+    if goes_on:
+        reachable = range(bisect_left(points, points[-1] - length), max(1, len(points) - 1))
+        j = min(reachable, key=lambda i: total[i] - points[i])
     while j:
         cuts.append(points[j])
         j = back[j]
     return cuts[::-1]
 
 
-def _cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, how: Packing) -> list[int]:
+def _cuts(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, how: Packing, goes_on: bool) -> list[int]:
     costs = np.full(len(ids) + 1, -1)
     costs[:: how.inner_step] = how.inner_cut
     costs[np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1] = how.sentence_cut
     costs[doc_ends] = 0
     costs[0] = -1
     points = np.flatnonzero(costs >= 0)
-    return choose_cuts(points.tolist(), costs[points].tolist(), how.length)
+    return choose_cuts(points.tolist(), costs[points].tolist(), how.length, goes_on)
 
 
 def _last_cuts(start: int, stop: int, how: Packing) -> list[int]:
@@ -163,9 +169,9 @@ def pack_documents(
             nonlocal sequence, waiting, parts, held
             stream = b"".join(parts)
             doc_ends = np.cumsum([size - before for _, before, size in waiting])
-            cuts = _cuts(np.frombuffer(stream, "<u4"), doc_ends, tokenizer.ends_sentence, how)
-            final = cuts.pop()
+            cuts = _cuts(np.frombuffer(stream, "<u4"), doc_ends, tokenizer.ends_sentence, how, not last)
             if last:
+                final = cuts.pop()
                 cuts += _last_cuts(cuts[-1] if cuts else 0, final, how)
             rows, at, doc = [], 0, 0
             for cut in cuts:
