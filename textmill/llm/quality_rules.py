@@ -23,6 +23,8 @@ from textmill.session import reliable_checkpoint
 SHARES = [4.0, 2.0, 1.0, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01, 0.0]
 RULES = ["symbol_share", "repeat_share", "dup_line_share", "capital_share", "toxic_share"]
 WINDOW = 5
+#: Tables of up to so many strata are broadcast.
+MOST_STRATA = 10_000
 
 
 @dataclass(frozen=True)
@@ -165,11 +167,11 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
         .select("stratum", "rule", "best.worth", F.get(F.array(*map(F.lit, SHARES)), -F.col("best.col2")).alias("cutoff"))
     )
     ranked = F.sort_array(F.collect_list(F.struct("worth", "rule", "cutoff")), asc=False)
-    orders = proposed.groupBy("stratum").agg(ranked.alias("rules"))
+    orders = _small(proposed.groupBy("stratum").agg(ranked.alias("rules")))
+    strata = max(1, orders.count())
     tested = labelled.where(F.col("held_out") & F.col("good")).join(orders, "stratum")
     first = F.array_position(F.transform("rules", lambda r: fails(r)), True)
     counts = tested.groupBy("stratum", first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
-    strata = max(1, orders.count())
     found = counts.groupBy("stratum").agg(F.collect_list(F.struct("first", "n")).alias("hits"), F.sum("n").alias("n"))
     lost = lambda j: F.aggregate(
         F.filter("hits", lambda h: h["first"].between(1, j)), F.lit(0).cast("long"), lambda total, h: total + h["n"]
@@ -183,6 +185,12 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
     return orders.join(passed, "stratum").select("stratum", F.slice("rules", F.lit(1), F.col("many")).alias("rules"))
 
 
+def _small(strata: DataFrame) -> DataFrame:
+    """A table with a row for each stratum, broadcast in joins if there are few: a stratum may hold most documents."""
+    strata = reliable_checkpoint(strata)
+    return F.broadcast(strata) if strata.count() <= MOST_STRATA else strata
+
+
 def fails(rule: Column) -> Column:
     """Whether a document's measure exceeds the cutoff of ``rule``, a (rule, cutoff) of ``choose_cutoffs``."""
     measures = F.create_map(*[x for name in RULES for x in (F.lit(name), F.col(name))])
@@ -223,7 +231,7 @@ def judge_documents(
     measured = reliable_checkpoint(measured)
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     marks = labels.select(whole_id(id_col).alias("doc"), good.alias("good"), (half == 1).alias("held_out"))
-    rules = choose_cutoffs(measured.join(marks.where(F.col("good").isNotNull()), "doc"), risk)
+    rules = _small(choose_cutoffs(measured.join(marks.where(F.col("good").isNotNull()), "doc"), risk))
     judged = measured.join(rules, "stratum", "left")
     broken = F.coalesce(F.exists("rules", fails), F.lit(False))
     return judged.withColumn("kept", ~(F.col("base_failed") | broken)).drop("rules")

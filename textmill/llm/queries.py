@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_text
+from textmill.llm.decontamination import contained_items
 from textmill.llm.line_dedup import drop_repeated_lines
 from textmill.llm.packing import pack_documents
 from textmill.llm.quality_rules import judge_documents
@@ -52,3 +53,9 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the share of the item's shingles found in it."""
+    found = contained_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "shingles", "containment")
