@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.columns import whole_text
+from textmill.llm.columns import whole_id, whole_text
 from textmill.llm.decontamination import contained_items
 from textmill.llm.line_dedup import drop_repeated_lines
 from textmill.llm.packing import pack_documents
 from textmill.llm.quality_rules import judge_documents
+from textmill.llm.sharding import assign_shards, choose_shard, document_sizes, number_slots, shard_tree
 from textmill.llm.simhash import near_duplicates
 
 
@@ -59,3 +60,13 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the share of the item's shingles found in it."""
     found = contained_items(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
     return found.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "shingles", "containment")
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shard of each document among 40, its slot there, and its shard if there were one more."""
+    sized = document_sizes(_table(spark, sf_dir, "documents"))
+    placed = number_slots(assign_shards(sized, shard_tree(40)))
+    grown = choose_shard(whole_id("doc_id"), shard_tree(41))["shard"]
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"), "region", "rack"
+    )
