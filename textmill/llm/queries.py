@@ -14,6 +14,7 @@ from textmill.llm.packing import pack_documents
 from textmill.llm.quality_rules import judge_documents
 from textmill.llm.sharding import assign_shards, choose_shard, document_sizes, number_slots, shard_tree
 from textmill.llm.simhash import near_duplicates
+from textmill.llm.wrappers import extract_text
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -70,3 +71,9 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"), "region", "rack"
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_text(_table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
