@@ -14,6 +14,7 @@ from textmill.llm.packing import pack_documents
 from textmill.llm.quality_rules import judge_documents
 from textmill.llm.sharding import assign_shards, choose_shard, document_sizes, number_slots, shard_tree
 from textmill.llm.simhash import near_duplicates
+from textmill.llm.web_archives import archive_and_read
 from textmill.llm.wrappers import extract_text
 
 
@@ -77,3 +78,11 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     texts = extract_text(_table(spark, sf_dir, "pages"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page as it reads back from the archives it was written to."""
+    records = archive_and_read(spark, _table(spark, sf_dir, "pages"))
+    return records.select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )
