@@ -11,6 +11,7 @@ from textmill.llm.columns import whole_id, whole_text
 from textmill.llm.decontamination import contained_items
 from textmill.llm.line_dedup import drop_repeated_lines
 from textmill.llm.packing import pack_documents
+from textmill.llm.personal_data import FORMS, describe, find_personal_data
 from textmill.llm.quality_rules import judge_documents
 from textmill.llm.sharding import assign_shards, choose_shard, document_sizes, number_slots, shard_tree
 from textmill.llm.simhash import near_duplicates
@@ -86,3 +87,15 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
     )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    found = find_personal_data(_table(spark, sf_dir, "documents"))
+    counts = [
+        F.size(F.filter("base", lambda s: s["order"] == order)).cast("long").alias(f"n_{kind}")
+        for order, kind in enumerate(FORMS)
+    ]
+    return found.select(
+        F.col("doc").alias("doc_id"), *counts, F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans")
+    )
