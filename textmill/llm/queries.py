@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_id, whole_text
 from textmill.llm.decontamination import contained_items
+from textmill.llm.language_model import score_texts
 from textmill.llm.line_dedup import drop_repeated_lines
 from textmill.llm.packing import pack_documents
 from textmill.llm.personal_data import FORMS, describe, find_personal_data
@@ -99,3 +100,13 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         F.col("doc").alias("doc_id"), *counts, F.sha2(describe(F.col("base")), 256).alias("base_sha256"), describe(F.col("spans")).alias("spans")
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document; a tenth of them, by a hash of the id, is held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = score_texts(_table(spark, sf_dir, "documents"), learn=~held_out)
+    return scored.select(
+        F.col("doc").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score", "bits_per_byte",
+    )
