@@ -25,13 +25,14 @@ from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tfidf, tokens
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.plans import quarantine
+from textmill.plans.profile_job import write_ranked_report
 from textmill.plans.strict import run_strict
-from textmill.session import new_work_dir
+from textmill.session import listing_digest, new_work_dir
 from textmill.sources import posts, readings as reading_source
 from textmill.sources import sinks, term_stats
 from textmill.sources.lines import read_lines, spread, write_lines_by_source
 
-_RULES: dict[tuple[str, str], TextRules] = {}
+_RULES: dict[tuple, TextRules] = {}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,12 +40,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def rules_for(spark: SparkSession, data_dir: str) -> TextRules:
-    """Text rules from ``lexicon`` and ``stopwords`` in ``data_dir`` (built once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Text rules from ``lexicon`` and ``stopwords`` in ``data_dir``, built anew when their files change."""
+    names = ("lexicon", "stopwords")
+    listings = [listing_digest(spark, f"{data_dir.rstrip('/')}/{name}.parquet") for name in names]
+    key = (spark.sparkContext.applicationId, data_dir, *listings)
     if key not in _RULES:
-        _RULES[key] = text_rules(
-            read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "stopwords")
-        )
+        _RULES[key] = text_rules(*[read_table(spark, data_dir, name) for name in names])
     return _RULES[key]
 
 
@@ -218,7 +219,10 @@ def profile_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_profile_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.rank_by_count(text_profile_counts(spark, data_dir))
+    """Ranks of all profile items; the ranked report is written to a new folder of the shared storage."""
+    counts = sinks.checkpoint_counts(text_profile_counts(spark, data_dir), new_work_dir(spark, "profile-store"))
+    write_ranked_report(counts, new_work_dir(spark, "ranked-profile"))
+    return profile.rank_by_count(counts)
 
 
 def rank_profile_within_kind(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +241,7 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_readings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict parse run as a job: all rows, or none when a bad temperature stops it."""
+    """Strict parse run as a job; raises ``BadInputError`` when a bad temperature stops it."""
     return run_strict(reading_source.ingest_readings_strict(reading_lines(spark, data_dir)))
 
 

@@ -141,14 +141,6 @@ def segment_regex(han_words, fan_out: int | None = 16) -> str:
     return "|".join(parts)
 
 
-def segment_regex_re2(han_words) -> str:
-    """The same token rule in RE2 syntax (DuckDB), for reference queries."""
-    trie = longest_word_regex(han_words, None)
-    non_han = r"(?:[^\p{Han}\P{L}]|[^\p{Han}\P{N}])+"
-    parts = ([trie] if trie else []) + [r"\p{Han}", non_han]
-    return "|".join(parts)
-
-
 def extract_tokens(text: Column, token_regex: str) -> Column:
     """Array of the successive matches of ``token_regex`` in ``text``."""
     return F.regexp_extract_all(text, F.lit(token_regex), 0)

@@ -1,9 +1,9 @@
 """Dictionary-driven text rules: segmentation, stop words and function words.
 
-The lexicon and the stop list are reference tables of bounded size. They
-are read once on the driver (after a row-count check) and compiled into
-regular expressions that travel with the query plan, so tokenising and
-filtering run inside each task with no join and no shuffle.
+Word lists of up to ``MAX_COMPILED_WORDS`` entries are read once on the
+driver and compiled into regular expressions that travel with the query
+plan, so tokenising and filtering run inside each task with no join and no
+shuffle. A longer list stays a table, and is joined, with the same results.
 """
 
 from __future__ import annotations
@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from textmill.functions.text import (
     membership_regex,
     segment_regex,
-    segment_regex_re2,
 )
 
 # Two stop words always added to the stop list, on top of the table's entries.
 EXTRA_STOPWORDS = ("一直", "觉得")
 
-# Upper bounds on what is compiled into a plan. A dictionary beyond them
-# is rejected before anything is collected to the driver.
-MAX_DICTIONARY_WORDS = 2_000_000
-MAX_STOP_TERMS = 200_000
+# The longest word list that is compiled into a plan.
+MAX_COMPILED_WORDS = 2_000_000
 
 HAN_WORD = r"^\p{IsHan}+\z"
 
@@ -40,20 +37,21 @@ def _take_at_most(df: DataFrame, column: str, limit: int) -> list[str] | None:
     return None if len(rows) > limit else [r.v for r in rows]
 
 
-def _bounded_values(df: DataFrame, column: str, limit: int, what: str) -> list[str]:
-    values = _take_at_most(df, column, limit)
-    if values is None:
-        raise ValueError(f"{what} has more than the {limit} distinct entries that can be compiled into a plan")
-    return values
+def _compiled_or_table(df: DataFrame, column: str, limit: int) -> tuple[list[str], DataFrame | None]:
+    """The distinct values as a list, or, where there are too many, an empty list and a table of ``word``."""
+    words = _take_at_most(df, column, limit)
+    if words is not None:
+        return words, None
+    return [], df.select(F.col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
 
 
 @dataclass(frozen=True)
 class TextRules:
-    """Compiled token, stop-word and function-word rules.
+    """Token, stop-word and function-word rules.
 
-    ``token_regex`` is None when the lexicon was too large to compile;
-    ``han_lexicon`` then holds its Han words as a DataFrame, and
-    segmentation runs as joins (:mod:`textmill.operators.segment_join`).
+    Each of the three word lists is compiled, or, if it is too long, held as
+    a table of ``word``. ``token_regex`` is then None, and segmentation runs
+    as joins (:mod:`textmill.operators.segment_join`).
     """
 
     token_regex: str | None
@@ -63,16 +61,15 @@ class TextRules:
     stop_terms: tuple[str, ...]
     function_words: tuple[str, ...]
     han_lexicon: DataFrame | None = None
-
-    def token_regex_re2(self) -> str:
-        return segment_regex_re2(self.han_words)
+    stop_table: DataFrame | None = None
+    function_table: DataFrame | None = None
 
 
 def text_rules(
     lexicon: DataFrame | None,
     stopwords: DataFrame | None,
     extra_stopwords=EXTRA_STOPWORDS,
-    max_compiled_words: int = MAX_DICTIONARY_WORDS,
+    max_compiled_words: int = MAX_COMPILED_WORDS,
 ) -> TextRules:
     """Build the rules from a ``lexicon(word, is_content)`` and ``stopwords(term)`` table.
 
@@ -82,28 +79,26 @@ def text_rules(
     Function words are lexicon words that some row marks ``is_content``
     false.
     """
-    han_words: list[str] = []
-    function_words: list[str] = []
-    han_lexicon = None
+    han_words, function_words, stops = [], [], []
+    han_lexicon = function_table = stop_table = None
     if lexicon is not None:
-        han_rows = lexicon.where(F.col("word").rlike(HAN_WORD)).select("word").distinct()
-        compiled = _take_at_most(han_rows, "word", max_compiled_words)
-        if compiled is None:
-            han_lexicon = han_rows
-        else:
-            han_words = compiled
-        function_words = _bounded_values(
-            lexicon.where(~F.col("is_content")), "word", MAX_DICTIONARY_WORDS, "lexicon"
-        )
-    stops: set[str] = set(extra_stopwords)
+        han_rows = lexicon.where(F.col("word").rlike(HAN_WORD))
+        han_words, han_lexicon = _compiled_or_table(han_rows, "word", max_compiled_words)
+        function_words, function_table = _compiled_or_table(lexicon.where(~F.col("is_content")), "word", max_compiled_words)
     if stopwords is not None:
-        stops.update(_bounded_values(stopwords, "term", MAX_STOP_TERMS, "stop list"))
+        stops, stop_table = _compiled_or_table(stopwords, "term", max_compiled_words)
+    if stop_table is not None and extra_stopwords:
+        extras = stop_table.sparkSession.createDataFrame([(w,) for w in extra_stopwords], "word string")
+        stop_table = stop_table.unionByName(extras).distinct()
+    stops = [] if stop_table is not None else sorted({*stops, *extra_stopwords})
     return TextRules(
         token_regex=None if han_lexicon is not None else segment_regex(han_words),
         stop_regex=membership_regex(stops),
         function_word_regex=membership_regex(function_words),
         han_words=tuple(sorted(han_words)),
-        stop_terms=tuple(sorted(stops)),
+        stop_terms=tuple(stops),
         function_words=tuple(sorted(function_words)),
         han_lexicon=han_lexicon,
+        stop_table=stop_table,
+        function_table=function_table,
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from textmill.session import reliable_checkpoint
 
+# Runs of a group within a task up to which their offsets are broadcast.
+MAX_RUNS = 500_000
 _ROW_BITS = 33  # monotonically_increasing_id(): partition index << 33 | row index
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -33,9 +35,9 @@ def ordered_positions(
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keys = [F.col(c) for c in group_cols] + order
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a number, adaptive execution sizes the ranges by the data.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = ranged.sortWithinPartitions(*keys)
     # Checkpointing fixes the row ids: both reads below see the same rows
     # in the same tasks, even if an executor is lost in between.
     tagged = reliable_checkpoint(ranged.withColumn("_mid", F.monotonically_increasing_id()))
@@ -49,14 +51,17 @@ def ordered_positions(
         Window.unboundedPreceding, -1
     )
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (task, group) run, so at most tasks + groups rows: small
-    # enough for adaptive execution to broadcast it.
     runs = runs.select(
         F.col("_part").alias("_rpart"),
         *[F.col(c).alias(f"_r_{c}") for c in group_cols],
         "_offset",
         "_first",
     )
+    # One row per (task, group) run: the rows stay where they are and get the
+    # offsets sent, unless there are very many groups.
+    runs = reliable_checkpoint(runs)
+    if runs.count() <= MAX_RUNS:
+        runs = F.broadcast(runs)
     cond = F.col("_part") == F.col("_rpart")
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators.dictionary import TextRules
 from textmill.operators.keywords import TOP_K, top_keywords, with_keyword_array
-from textmill.operators.tokens import content_only, with_sentences, with_terms
+from textmill.operators.tokens import with_content_terms, with_sentences, with_terms
+from textmill.session import reliable_checkpoint
 
 # Report labels per feature kind: the text written before each item in the reports.
 KIND_LABELS = {
@@ -24,6 +25,8 @@ KIND_LABELS = {
     "sentence": "自动断句加去除停用词：",
     "content_word": "实词分词并去除停用词： ",
 }
+# Different counts up to which their ranks are broadcast.
+MAX_COUNTS = 500_000
 KINDS = ("content_word", "keyword", "sentence", "token")
 
 
@@ -47,8 +50,8 @@ def token_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
 
 
 def content_word_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
-    terms = line_terms(lines, rules)
-    return _count_items(terms.select(F.explode(content_only(F.col("terms"), rules)).alias("item")))
+    terms = with_content_terms(line_terms(lines, rules), "terms", "content", rules)
+    return _count_items(terms.select(F.explode("content").alias("item")))
 
 
 def sentence_counts(lines: DataFrame, rules: TextRules) -> DataFrame:
@@ -77,15 +80,17 @@ def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K, by:
     ``by`` names extra columns of ``lines`` (such as the source file) to
     count within; map-side partial aggregation keeps a large group cheap.
     """
-    docs = with_terms(lines, F.col("line"), rules, "terms", drop_stops=True)
-    docs = with_sentences(docs, F.col("line"), rules, "_sentences")
-    docs = docs.select(*by, "terms", F.transform("_sentences", render_list).alias("sentences"))
+    # Sentence breaks are never part of a term, so the terms of all sentences
+    # are those of the line.
+    docs = with_sentences(lines, F.col("line"), rules, "_sentences")
+    docs = docs.select(*by, F.flatten("_sentences").alias("terms"), F.transform("_sentences", render_list).alias("sentences"))
+    docs = with_content_terms(docs, "terms", "content", rules)
     docs = with_keyword_array(docs, "terms", k)
     items = F.concat(
         _tagged("token", F.col("terms")),
         _tagged("keyword", F.col("keywords")),
         _tagged("sentence", F.col("sentences")),
-        _tagged("content_word", content_only(F.col("terms"), rules)),
+        _tagged("content_word", F.col("content")),
     )
     exploded = docs.select(*by, F.explode(items).alias("x")).select(*by, "x.kind", "x.item")
     return exploded.groupBy(*by, "kind", "item").agg(F.count(F.lit(1)).alias("n"))
@@ -114,6 +119,11 @@ def _count_ranks(profile: DataFrame, by: list[str]) -> DataFrame:
     hist = profile.groupBy(*by, "n").agg(F.count(F.lit(1)).alias("_c"))
     above = Window.partitionBy(*by).orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("rank", F.lit(1) + F.coalesce(F.sum("_c").over(above), F.lit(0))).drop("_c")
+    hist = reliable_checkpoint(hist)
+    # Most items have a count of one, so joining on the count would gather
+    # them in one task; the histogram goes to them instead.
+    if hist.count() <= MAX_COUNTS:
+        hist = F.broadcast(hist)
     return profile.join(hist, on=[*by, "n"], how="inner")
 
 

@@ -56,8 +56,6 @@ def with_terms_by_join(df: DataFrame, text: Column, han_words: DataFrame, out: s
         .where(F.col("p") + F.col("l") <= F.length("run"))
         .select("_row", "run_no", "p", "l", F.substring("run", F.col("p") + 1, F.col("l")).alias("cand"))
     )
-    # Every join here is between large inputs (this path exists because the
-    # lexicon is too large to ship whole), so none of them is broadcast.
     # Every join here pairs large inputs (this path exists because the lexicon
     # is too large to ship whole), so all of them are sort-merge joins.
     hits = cands.join(words.hint("merge"), on="cand", how="inner").groupBy("_row", "run_no", "p").agg(F.max("l").alias("l"))

@@ -42,12 +42,10 @@ def approx_document_frequency(tokens: DataFrame, lg_k: int = TERM_LG_K) -> DataF
 
 
 def approx_vocabulary_size(tokens: DataFrame, lexicon_words: DataFrame) -> DataFrame:
-    """``n_terms_est, n_unknown_est``: distinct terms, and those absent from the lexicon.
-
-    The lexicon is a bounded reference table, broadcast to mark each token.
-    """
+    """``n_terms_est, n_unknown_est``: distinct terms, and those absent from the lexicon."""
     words = lexicon_words.select(F.col("word").alias("term")).distinct().withColumn("_known", F.lit(True))
-    marked = tokens.select("term").join(F.broadcast(words), on="term", how="left")
+    # Distinct terms first: no term is frequent in the join, whatever the lexicon's size.
+    marked = tokens.select("term").distinct().join(words, on="term", how="left")
     unknown = F.when(F.col("_known").isNull(), F.col("term"))
     return marked.agg(
         approx_distinct(F.col("term")).alias("n_terms_est"),

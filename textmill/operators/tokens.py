@@ -40,23 +40,35 @@ def segment(text: Column, rules: TextRules) -> Column:
 
 
 def without_stopwords(terms: Column, rules: TextRules) -> Column:
-    """The array ``terms`` with stop words removed, order kept."""
+    """The array ``terms`` with the compiled stop words removed, order kept."""
     if rules.stop_regex is None:
         return terms
     stop = rules.stop_regex
     return F.filter(terms, lambda t: ~t.rlike(stop))
 
 
+def _without_listed(df: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """``df`` with the members of ``words`` removed from its array ``column``, by a join."""
+    base = reliable_checkpoint(df.withColumn("_lrow", F.monotonically_increasing_id()))
+    terms = base.select("_lrow", F.explode(F.array_distinct(column)).alias("word"))
+    listed = terms.join(words, "word", "left_semi").groupBy("_lrow").agg(F.collect_set("word").alias("_listed"))
+    kept = F.filter(column, lambda t: ~F.array_contains("_listed", t))
+    joined = base.join(listed, "_lrow", "left")
+    return joined.withColumn(column, F.when(F.col("_listed").isNull(), F.col(column)).otherwise(kept)).drop("_lrow", "_listed")
+
+
 def is_content_term(term: Column, rules: TextRules) -> Column:
-    """True for a term that is neither a function word nor made only of digits."""
+    """True for a term that is neither a compiled function word nor made only of digits."""
     cond = ~term.rlike(DIGITS_ONLY)
     if rules.function_word_regex is not None:
         cond = cond & ~term.rlike(rules.function_word_regex)
     return cond
 
 
-def content_only(terms: Column, rules: TextRules) -> Column:
-    return F.filter(terms, lambda t: is_content_term(t, rules))
+def with_content_terms(df: DataFrame, terms: str, out: str, rules: TextRules) -> DataFrame:
+    """``df`` plus ``out``: the content words among the array ``terms``, in order."""
+    content = df.withColumn(out, F.filter(terms, lambda t: is_content_term(t, rules)))
+    return content if rules.function_table is None else _without_listed(content, out, rules.function_table)
 
 
 def explode_terms(df: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
@@ -72,16 +84,20 @@ def explode_terms(df: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
 
 def with_terms(df: DataFrame, text: Column, rules: TextRules, out: str = "terms", drop_stops: bool = False) -> DataFrame:
     """``df`` plus ``out``, the segmented terms of ``text`` (stop words removed if asked)."""
-    if rules.token_regex is not None:
-        terms = segment(text, rules)
-        return with_fields_once(df, **{out: without_stopwords(terms, rules) if drop_stops else terms})
-    joined = with_terms_by_join(df, text, rules.han_lexicon, out)
-    return joined.withColumn(out, without_stopwords(F.col(out), rules)) if drop_stops else joined
+    if rules.token_regex is None:
+        found = with_terms_by_join(df, text, rules.han_lexicon, out)
+    else:
+        found = with_fields_once(df, **{out: segment(text, rules)})
+    if not drop_stops:
+        return found
+    if rules.stop_table is not None:
+        return _without_listed(found, out, rules.stop_table)
+    return found.withColumn(out, without_stopwords(F.col(out), rules))
 
 
 def with_sentences(df: DataFrame, text: Column, rules: TextRules, out: str = "sentences") -> DataFrame:
     """``df`` plus ``out``: the stop-word-free sentences of ``text`` (see :func:`sentence_terms`)."""
-    if rules.token_regex is not None:
+    if rules.token_regex is not None and rules.stop_table is None:
         return with_fields_once(df, **{out: sentence_terms(text, rules)})
     base = reliable_checkpoint(df.withColumn("_srow", F.monotonically_increasing_id()).withColumn("_stext", text))
     pieces = base.select("_srow", F.posexplode(F.split("_stext", SENTENCE_BREAK)).alias("piece_no", "piece"))
@@ -107,6 +123,8 @@ def segment_docs(docs: DataFrame, rules: TextRules, keep: list[str], text: str =
 
 def remove_stopwords(tokens: DataFrame, rules: TextRules) -> DataFrame:
     """Drop tokens equal to a stop word; positions stay as they were."""
+    if rules.stop_table is not None:
+        return _other_tokens(tokens, rules.stop_table)
     if rules.stop_regex is None:
         return tokens
     return tokens.where(~F.col("term").rlike(rules.stop_regex))
@@ -114,7 +132,12 @@ def remove_stopwords(tokens: DataFrame, rules: TextRules) -> DataFrame:
 
 def content_words(tokens: DataFrame, rules: TextRules) -> DataFrame:
     """Keep content words: function words and digit-only tokens removed."""
-    return tokens.where(is_content_term(F.col("term"), rules))
+    content = tokens.where(is_content_term(F.col("term"), rules))
+    return content if rules.function_table is None else _other_tokens(content, rules.function_table)
+
+
+def _other_tokens(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    return tokens.join(words.withColumnRenamed("word", "term"), "term", "left_anti").select(*tokens.columns)
 
 
 def filtered_terms(text: Column, rules: TextRules) -> Column:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators import profile
 from textmill.operators.dictionary import TextRules
-from textmill.operators.positions import ordered_positions
-from textmill.sources.lines import read_lines, read_numbered_lines, spread
+from textmill.sources.lines import number_written_lines, read_lines, spread
 from textmill.sources.sinks import checkpoint_counts, write_ordered_lines
 from textmill.functions.text import strip_one_cr
 
@@ -28,28 +27,25 @@ def profile_counts_from_files(spark: SparkSession, input_path: str, rules: TextR
 
 
 def run_text_profile_report(
-    spark: SparkSession, input_path: str, output: str, store: str, rules: TextRules, single_file: bool = True
+    spark: SparkSession, input_path: str, output: str, store: str, rules: TextRules, single_file: bool = False
 ) -> None:
     counts = checkpoint_counts(profile_counts_from_files(spark, input_path, rules), store)
     key = F.concat(profile.kind_label(F.col("kind")), F.col("item"))
     write_ordered_lines(counts, profile.key_value_line(counts), [key], output, single_file)
 
 
-def run_ranked_profile_report(
-    spark: SparkSession, input_path: str, output: str, store: str, rules: TextRules, single_file: bool = True
-) -> None:
-    counts = checkpoint_counts(profile_counts_from_files(spark, input_path, rules), store)
+def write_ranked_report(counts: DataFrame, output: str, single_file: bool = False) -> None:
+    """Write ``n<TAB>label+item`` lines, highest count first, then by kind and item."""
     order = [F.col("n").desc(), F.col("kind"), F.col("item")]
     write_ordered_lines(counts, profile.ranked_line(counts), order, output, single_file)
 
 
+def run_ranked_profile_report(
+    spark: SparkSession, input_path: str, output: str, store: str, rules: TextRules, single_file: bool = False
+) -> None:
+    write_ranked_report(checkpoint_counts(profile_counts_from_files(spark, input_path, rules), store), output, single_file)
+
+
 def read_report(spark: SparkSession, output: str) -> DataFrame:
-    """``pos, line``: each written line with its 1-based line number.
-
-    Part files are numbered in name order, which is the order the sorted
-    ranges were written in.
-    """
-    numbered = read_numbered_lines(spark, output).withColumn("_file", F.element_at(F.split("file", "/"), -1))
-    return ordered_positions(numbered, [], ["_file", "line_no"]).select(
-        F.col("pos").cast("bigint").alias("pos"), F.col("value").alias("line")
-    )
+    """``pos, line``: each written line with its 1-based line number."""
+    return number_written_lines(spark, output, []).select(F.col("pos").cast("bigint").alias("pos"), F.col("value").alias("line"))

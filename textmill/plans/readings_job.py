@@ -1,43 +1,31 @@
 """Whole readings job: temperature log files to sorted, year-bucketed text outputs.
 
 The target must not exist: the job refuses to write over earlier output.
-In strict mode a well-dated line with a bad temperature fails the job;
-the output is written to a staging folder beside the target and moved
-into place only after the write committed, so a failed run leaves no
-target folder behind.
+In strict mode a well-dated line with a bad temperature fails the job. All
+lines are then parsed and saved in the shared work folder before the target
+is written, so a failed run leaves no target folder behind.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.operators.positions import ordered_positions
-from textmill.session import delete_own_path, path_exists, rename_path
-from textmill.sources.lines import read_lines, spread
+from textmill.session import path_exists, reliable_checkpoint
+from textmill.sources.lines import number_written_lines, read_lines, spread
 from textmill.sources.readings import ingest_readings, ingest_readings_strict
-from textmill.sources.sinks import read_year_buckets, write_year_buckets
+from textmill.sources.sinks import write_year_buckets, year_bucket_fields
 
 
 def run_year_buckets_job(spark: SparkSession, input_path: str, output: str, strict: bool = False) -> None:
     if path_exists(spark, output):
         raise FileExistsError(f"output folder already exists: {output}")
     lines = spread(read_lines(spark, input_path).select("value"))
-    readings = ingest_readings_strict(lines) if strict else ingest_readings(lines)
-    staging = f"{output.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    try:
-        write_year_buckets(readings, staging)
-    except Exception:
-        if path_exists(spark, staging):
-            delete_own_path(spark, staging)
-        raise
-    rename_path(spark, staging, output)
+    readings = reliable_checkpoint(ingest_readings_strict(lines)) if strict else ingest_readings(lines)
+    write_year_buckets(readings, output)
 
 
 def read_bucket_lines(spark: SparkSession, output: str) -> DataFrame:
-    """``bucket, pos, year, temp, line`` with positions in (year, temp, line) order per bucket."""
-    rows = read_year_buckets(spark, output)
-    ranked = ordered_positions(rows, ["bucket"], ["year", "temp", "line"])
-    return ranked.select("bucket", F.col("pos").cast("bigint").alias("pos"), "year", "temp", "line")
+    """``bucket, pos, year, temp, line``: each written line with its 1-based line number in its bucket."""
+    numbered = number_written_lines(spark, output, ["bucket"])
+    return year_bucket_fields(numbered).select("bucket", F.col("pos").cast("bigint").alias("pos"), "year", "temp", "line")

@@ -1,20 +1,23 @@
-"""Run a plan that may stop on bad input as an all-or-nothing job."""
+"""Run a plan that stops on bad input as an all-or-nothing job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from textmill.session import new_work_dir, path_exists
+from textmill.session import new_work_dir
+
+
+class BadInputError(ValueError):
+    """A row of the input stopped a strict job."""
+
 
 STOP_MARKER = "USER_RAISED_EXCEPTION"
 
 
 def run_strict(df: DataFrame, folder: str | None = None) -> DataFrame:
-    """Materialise ``df``; if a row raised an error, return no rows.
+    """Every row of ``df``, saved in a work folder; raises ``BadInputError`` if a row stops the plan.
 
-    The rows are written to a work folder with a committing write, so a
-    failed run leaves no readable output there, and the result is either
-    every row or an empty table with the same schema.
+    A failed run leaves no readable output in the folder.
     """
     spark = df.sparkSession
     folder = folder or new_work_dir(spark, "strict")
@@ -23,7 +26,5 @@ def run_strict(df: DataFrame, folder: str | None = None) -> DataFrame:
     except Exception as exc:  # the stop raised inside a task arrives wrapped by Py4J
         if STOP_MARKER not in str(exc):
             raise
-        return spark.createDataFrame([], df.schema)
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        return spark.createDataFrame([], df.schema)
+        raise BadInputError(str(exc).splitlines()[0]) from exc
     return spark.read.schema(df.schema).parquet(folder)

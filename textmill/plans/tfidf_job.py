@@ -9,13 +9,15 @@ that a stopped job can restart from what is complete:
 3. weights: read saved TF, N and DF (dropping damaged lines), weight the
    terms and write the vector lines to the target, replacing older output.
 
-A stage's output is reused only when Spark committed it (``_SUCCESS``)
-and its manifest matches the current input listing and parameters; any
-other output under that name is partial or stale and is rewritten.
+When a stage ends, its manifest records what it was made from (input
+listing, lexicon, stop list and parameters) and the listing of what it
+wrote. Its output is reused only while both still hold; any other output
+under that name is partial, stale or foreign and is rewritten.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +27,7 @@ from textmill.operators import tfidf
 from textmill.operators.dictionary import TextRules
 from textmill.operators.tokens import remove_stopwords, segment_docs
 from textmill.session import (
-    input_fingerprint,
-    is_complete_output,
+    listing_digest,
     read_small_text,
     write_small_text,
 )
@@ -38,11 +39,17 @@ STAGES = ("counts", "df", "weights")
 
 
 def _manifest_path(work: str, stage: str) -> str:
-    return f"{work.rstrip('/')}/_stages/{stage}.json"
+    return f"{work.rstrip('/')}/stages/{stage}"
 
 
-def _stage_key(fingerprint: str, stage: str, params: dict) -> str:
-    return json.dumps({"input": fingerprint, "stage": stage, **params}, sort_keys=True)
+def _rules_digest(rules: TextRules) -> str:
+    """Digest of every word that decides how posts are cut and filtered."""
+    parts: list = [rules.han_words, rules.stop_terms]
+    for table in (rules.han_lexicon, rules.stop_table):
+        if table is not None:
+            mixed = F.xxhash64("word").cast("decimal(38,0)")
+            parts.append([str(value) for value in table.agg(F.count(F.lit(1)), F.sum(mixed)).first()])
+    return hashlib.sha256(json.dumps(parts).encode()).hexdigest()
 
 
 def _stage_outputs(work: str, output: str, stage: str) -> list[str]:
@@ -53,15 +60,9 @@ def _stage_outputs(work: str, output: str, stage: str) -> list[str]:
     return [output]
 
 
-def stage_is_complete(spark: SparkSession, work: str, output: str, stage: str, key: str) -> bool:
-    """True when the stage's outputs committed and were made from the same input."""
-    if read_small_text(spark, _manifest_path(work, stage)) != key:
-        return False
-    return all(is_complete_output(spark, p) for p in _stage_outputs(work, output, stage))
-
-
-def _mark_complete(spark: SparkSession, work: str, stage: str, key: str) -> None:
-    write_small_text(spark, _manifest_path(work, stage), key)
+def _manifest(spark: SparkSession, work: str, output: str, stage: str, made_from: dict) -> str:
+    listings = [listing_digest(spark, path) for path in _stage_outputs(work, output, stage)]
+    return json.dumps({**made_from, "stage": stage, "written": listings}, sort_keys=True)
 
 
 def post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
@@ -103,13 +104,13 @@ def run_tfidf_job(
     idf: str = "integer",
 ) -> list[str]:
     """Run or resume the three stages; returns the names of the stages that ran."""
-    fingerprint = input_fingerprint(spark, input_path)
-    params = {"idf": idf, "lexicon": len(rules.han_words), "stops": list(rules.stop_terms)}
+    made_from = {"input": listing_digest(spark, input_path), "rules": _rules_digest(rules)}
     ran: list[str] = []
-    upstream_redone = False
     for stage in STAGES:
-        key = _stage_key(fingerprint, stage, params if stage == "weights" else {"stops": params["stops"]})
-        if not upstream_redone and stage_is_complete(spark, work, output, stage, key):
+        if stage == "weights":
+            made_from["idf"] = idf
+        recorded = read_small_text(spark, _manifest_path(work, stage))
+        if not ran and recorded == _manifest(spark, work, output, stage, made_from):
             continue
         if stage == "counts":
             run_counts_stage(spark, input_path, work, rules)
@@ -117,9 +118,8 @@ def run_tfidf_job(
             run_df_stage(spark, work)
         else:
             run_weights_stage(spark, work, output, idf)
-        _mark_complete(spark, work, stage, key)
+        write_small_text(spark, _manifest_path(work, stage), _manifest(spark, work, output, stage, made_from))
         ran.append(stage)
-        upstream_redone = True
     return ran
 
 

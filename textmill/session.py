@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and file-system checks.
+"""Session-level helpers: the shared work folder, and what it holds.
 
 Intermediate outputs (checkpoints, saved stage results, staging folders)
 go under the folder the cluster names in ``spark.checkpoint.dir``, which
@@ -9,12 +9,13 @@ because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
-import hashlib
 import sys
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -69,79 +70,43 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return jpath.getFileSystem(conf), jpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _jvm_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def child_paths(spark: SparkSession, path: str) -> list[str]:
-    """Full paths of the entries directly under the folder ``path``."""
-    fs, jpath = _jvm_fs(spark, path)
-    return [status.getPath().toString() for status in fs.listStatus(jpath)]
-
+    """True when Spark can list ``path``."""
+    try:
+        _files(spark, path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
 
-def is_complete_output(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, size and modification time of every data file under ``path``; contents are not read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return listing.select("path", "length", "modificationTime")
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _jvm_fs(spark, src)
-    _, jdst = _jvm_fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not move {src} to {dst}")
 
+def listing_digest(spark: SparkSession, path: str) -> str | None:
+    """Digest of the data files under ``path`` (names, sizes, modification times), or None if there is no such path.
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (a staging folder)."""
-    fs, jpath = _jvm_fs(spark, path)
-    fs.delete(jpath, True)
+    It changes whenever a file is added, removed or rewritten, and is cheap
+    even for very large inputs.
+    """
+    if not path_exists(spark, path):
+        return None
+    mixed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = _files(spark, path).agg(F.count(F.lit(1)), F.sum("length"), F.sum(mixed)).first()
+    return ":".join(str(value) for value in row)
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (a few bytes) through the Hadoop file system."""
-    fs, jpath = _jvm_fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    """Save a short text (a marker or a manifest) as the only line of the folder ``path``."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _jvm_fs(spark, path)
-    if not fs.exists(jpath):
+    if not path_exists(spark, path):
         return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(data).decode("utf-8")
-
-
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Digest of the file listing under ``path`` (names, sizes, modification times).
-
-    Only the listing is read, not the data, so this is cheap even for very
-    large inputs; it changes whenever a file is added, removed or rewritten.
-    """
-    fs, jpath = _jvm_fs(spark, path)
-    digest = hashlib.sha256()
-    files = fs.listFiles(jpath, True)
-    entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}\t{st.getLen()}\t{st.getModificationTime()}")
-    for entry in sorted(entries):
-        digest.update(entry.encode("utf-8"))
-        digest.update(b"\n")
-    return digest.hexdigest()
+    row = spark.read.text(path).first()
+    return row.value if row else None

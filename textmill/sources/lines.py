@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators.positions import ordered_positions
 
-# Target number of lines per written file when a table is exported.
+# Lines that one task writes when a table is exported.
 ROWS_PER_FILE = 2_000_000
 
 
@@ -35,19 +35,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their 1-based number within their file: ``file, line_no, value``.
+def number_written_lines(spark: SparkSession, path: str, groups: list[str]) -> DataFrame:
+    """``value`` and ``pos``, the 1-based number of each line within ``groups`` (partition columns; none: all lines).
 
-    Rows keep file order inside each split; splits are ordered by their
-    start offset, so the numbering follows the file byte for byte.
+    Part files are numbered on in name order, the order in which sorted
+    ranges are written, and lines within a file as they stand there.
     """
-    df = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+    lines = spark.read.text(path).select(
+        *groups,
+        F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
         "value",
     )
-    return ordered_positions(df, ["file"], ["_block", "_row"], pos="line_no").drop("_block", "_row")
+    return ordered_positions(lines, groups, ["_file", "_block", "_row"]).select(*groups, "pos", "value")
 
 
 def write_lines_by_source(
@@ -61,15 +62,18 @@ def write_lines_by_source(
 ) -> None:
     """Write ``value`` lines into one folder per source, in ``order`` order.
 
-    The table is range-partitioned on (source, order), so each task holds a
-    contiguous run of lines: a source smaller than ``rows_per_file`` lands
-    in one file, and a very large source is spread over several tasks whose
-    part files, in name order, continue one another.
+    A source of up to ``rows_per_file`` lines is always one file. A larger
+    one is cut into that many ranges of ``order`` as needed, each written by
+    one task; its part files, in name order, continue one another.
     """
-    n_rows = table.count()
-    n_parts = max(1, math.ceil(n_rows / rows_per_file))
+    sources = table.groupBy(source).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_low"), F.max(order).alias("_high"))
+    total = sources.agg(F.sum("_n")).first()[0] or 0
+    span = F.col("_high") - F.col("_low") + 1
+    chunk = F.floor((F.col(order) - F.col("_low")) * F.ceil(F.col("_n") / rows_per_file) / span)
     (
-        table.repartitionByRange(n_parts, source, order)
+        table.join(sources, source)
+        .withColumn("_chunk", chunk)
+        .repartitionByRange(max(1, math.ceil(total / rows_per_file)), source, "_chunk")
         .sortWithinPartitions(source, order)
         .select(source, value)
         .write.mode(mode)

@@ -3,24 +3,24 @@
 Inputs are folders that receive new Parquet files of raw lines
 (``line_id, source_file, value``). Each job keeps its progress in a
 checkpoint folder, so a stopped job resumes after the last committed
-micro-batch. Running counts live in Spark's state store
-(``groupBy().count()`` in update mode) and every changed count is upserted
-into a result table (:mod:`textmill.streaming.store`). No watermark is set:
-late lines are never dropped, they update their own key.
+micro-batch. Counts are kept in result tables to which each micro-batch adds
+its own part (:mod:`textmill.streaming.store`); nothing is held in memory
+between batches, and late lines simply count when they arrive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textmill.functions.rows import with_fields_once
 from textmill.functions.text import strip_one_cr
 from textmill.operators import profile, tfidf
 from textmill.operators.dictionary import TextRules
 from textmill.operators.readings import year_bucket
-from textmill.operators.tokens import filtered_terms
+from textmill.operators.tokens import remove_stopwords, segment_docs
 from textmill.sources.posts import classify_post_lines
 from textmill.sources.readings import classify_reading_lines
 from textmill.streaming import store
@@ -42,19 +42,26 @@ def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _upsert_counts(path: str, keys: list[str], schema):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, path, batch_id)
-        store.maybe_snapshot(batch.sparkSession, path, keys, schema, batch_id)
-
-    return write
+TERM_COUNTS = store.Table("doc_id string, term string, tf bigint", ("doc_id", "term"), {"tf": "sum"})
+LINE_COUNT = store.Table("key string, n_docs bigint", ("key",), {"n_docs": "sum"})
+ITEM_COUNTS = store.Table("item string, n bigint", ("item",), {"n": "sum"})
+PROFILE_COUNTS = store.Table("kind string, item string, n bigint", ("kind", "item"), {"n": "sum"})
+YEAR_RANGES = store.Table(
+    "year int, n_readings bigint, min_temp int, max_temp int", ("year",), {"n_readings": "sum", "min_temp": "min", "max_temp": "max"}
+)
 
 
-def _counts_job(
-    counts: DataFrame, keys: list[str], output: str, checkpoint: str, available_now: bool
+def _adding_job(
+    lines: DataFrame, parts: dict[str, tuple[store.Table, Callable[[DataFrame], DataFrame]]], checkpoint: str, available_now: bool
 ) -> StreamingQuery:
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_counts(output, keys, counts.schema))
-    return _run(writer, checkpoint, available_now)
+    """Add each micro-batch to the tables in ``parts``: by path, the table and what a batch contributes to it."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for path, (table, contribution) in parts.items():
+            store.record(contribution(batch), path, batch_id)
+            store.maybe_snapshot(batch.sparkSession, path, table, batch_id)
+
+    return _run(lines.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 # ------------------------------------------------------------- posts
@@ -77,133 +84,48 @@ def ingest_posts_stream(
     return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def _post_tokens(lines: DataFrame, rules: TextRules) -> DataFrame:
-    posts = classify_post_lines(lines).where(F.col("reason").isNull())
-    arrays = with_fields_once(posts, _terms=filtered_terms(F.col("text"), rules))
-    return arrays.select("line_id", "doc_id", F.explode("_terms").alias("term"))
-
-
-def term_frequency_stream(
+def post_counts_stream(
     spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Keep ``doc_id, term, tf`` current; a repeated id adds to its post's counts."""
-    counts = _post_tokens(line_stream(spark, input_path, files_per_batch), rules).groupBy("doc_id", "term").agg(
-        F.count(F.lit(1)).alias("tf")
-    )
-    return _counts_job(counts, ["doc_id", "term"], output, checkpoint, available_now)
-
+    """Keep the term counts of every post, and the number of lines N, current as lines arrive.
 
-def document_frequency_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Keep the DF of every term and the corpus size N current.
-
-    Each (term, post) pair is kept once in the deduplication state, so a
-    repeated id never raises DF twice; every line also contributes one
-    ``line`` row, whose count is N.
+    A repeated id adds to its post's counts. Document frequencies and
+    weights follow from these two tables when they are read, so a growing N
+    or DF rewrites nothing.
     """
-    lines = line_stream(spark, input_path, files_per_batch)
-    pairs = _post_tokens(lines, rules).select(F.lit("term").alias("kind"), F.col("term").alias("key"), F.col("doc_id").alias("member"))
-    line_rows = lines.select(F.lit("line").alias("kind"), F.lit("").alias("key"), F.col("line_id").cast("string").alias("member"))
-    counts = (
-        pairs.unionByName(line_rows)
-        .dropDuplicates(["kind", "key", "member"])
-        .groupBy("kind", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _counts_job(counts, ["kind", "key"], output, checkpoint, available_now)
 
+    def term_counts(batch: DataFrame) -> DataFrame:
+        posts = classify_post_lines(batch).where(F.col("reason").isNull())
+        return tfidf.term_frequency(remove_stopwords(segment_docs(posts, rules, ["line_id", "doc_id"]), rules))
 
-def read_document_frequency(spark: SparkSession, output: str) -> DataFrame:
-    rows = store.current(spark, output, ["kind", "key"], "kind string, key string, n bigint")
-    n_docs = rows.where(F.col("kind") == "line").select(F.col("n"))
-    terms = rows.where(F.col("kind") == "term").select(F.col("key").alias("term"), F.col("n").alias("df"))
-    return terms.withColumn("n_docs", n_docs.scalar())
+    def line_count(batch: DataFrame) -> DataFrame:
+        return batch.agg(F.count(F.lit(1)).alias("n_docs")).select(F.lit("lines").alias("key"), "n_docs")
 
+    parts = {f"{output}/tf": (TERM_COUNTS, term_counts), f"{output}/n": (LINE_COUNT, line_count)}
+    return _adding_job(line_stream(spark, input_path, files_per_batch), parts, checkpoint, available_now)
 
-def tfidf_stream(
-    spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules,
-    idf: str = "integer", available_now: bool = True, files_per_batch: int = FILES_PER_BATCH,
-) -> StreamingQuery:
-    """Keep the TF-IDF weights of all posts current as lines arrive.
 
-    Each micro-batch updates the stored TF, DF and N, then rewrites only
-    the weights that can have changed: rows whose TF changed, rows of
-    terms whose DF changed, and rows of terms whose ``N div df`` moved
-    because N grew.
-    """
-    tf_path, df_path, n_path, w_path = (f"{output}/{x}" for x in ("tf", "df", "n", "weights"))
+def read_term_frequency(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``doc_id, term, tf``."""
+    return store.current(spark, f"{output}/tf", TERM_COUNTS)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        old_tf = store.current(s, tf_path, ["doc_id", "term"], "doc_id string, term string, tf bigint")
-        old_df = store.current(s, df_path, ["term"], "term string, df bigint")
-        old_n = store.current(s, n_path, ["key"], "key string, n_docs bigint")
-        delta = tfidf.term_frequency(_post_tokens(batch, rules)).withColumnRenamed("tf", "d")
-        changed_tf = (
-            delta.join(old_tf, ["doc_id", "term"], "left")
-            .select("doc_id", "term", (F.coalesce("tf", F.lit(0)) + F.col("d")).alias("tf"),
-                    F.col("tf").isNull().alias("new_pair"))
-            .persist()
-        )
-        new_pairs = changed_tf.where("new_pair").groupBy("term").agg(F.count(F.lit(1)).alias("d"))
-        changed_df = new_pairs.join(old_df, "term", "left").select(
-            "term", (F.coalesce("df", F.lit(0)) + F.col("d")).alias("df")
-        )
-        n_old = old_n.agg(F.coalesce(F.max("n_docs"), F.lit(0)).alias("n_old"))
-        n_new = (
-            batch.agg(F.count(F.lit(1)).alias("d"))
-            .withColumn("n_old", n_old.scalar())
-            .select("n_old", (F.col("n_old") + F.col("d")).alias("n_docs"))
-        ).persist()
-        all_df = old_df.join(changed_df.withColumnRenamed("df", "df_new"), "term", "full").select(
-            "term", F.coalesce("df_new", "df").alias("df"), F.col("df_new").isNotNull().alias("df_changed")
-        )
-        moved = all_df.withColumn("n_old", n_new.select("n_old").scalar()).withColumn(
-            "n_docs", n_new.select("n_docs").scalar()
-        ).where(
-            F.col("df_changed")
-            | (tfidf.idf_factor(F.col("n_old"), F.col("df"), idf) != tfidf.idf_factor(F.col("n_docs"), F.col("df"), idf))
-        ).select("term")
-        all_tf = old_tf.join(changed_tf.select("doc_id", "term", F.col("tf").alias("tf_new")), ["doc_id", "term"], "full")
-        all_tf = all_tf.select("doc_id", "term", F.coalesce("tf_new", "tf").alias("tf"), F.col("tf_new").isNotNull().alias("tf_changed"))
-        touched = all_tf.join(moved.withColumn("term_moved", F.lit(True)), "term", "left").where(
-            F.col("tf_changed") | F.col("term_moved").isNotNull()
-        ).select("doc_id", "term", "tf")
-        weights = tfidf.tfidf_weights(
-            touched, all_df.select("term", "df"), n_new.select("n_docs"), idf
-        )
-        store.upsert(changed_tf.select("doc_id", "term", "tf"), tf_path, batch_id)
-        store.upsert(changed_df, df_path, batch_id)
-        store.upsert(n_new.select(F.lit("n").alias("key"), "n_docs"), n_path, batch_id)
-        store.upsert(weights.drop("n_docs"), w_path, batch_id)
-        for path, keys, schema in (
-            (tf_path, ["doc_id", "term"], "doc_id string, term string, tf bigint"),
-            (df_path, ["term"], "term string, df bigint"),
-            (n_path, ["key"], "key string, n_docs bigint"),
-            (w_path, ["doc_id", "term"], "doc_id string, term string, tf bigint, df bigint, weight double"),
-        ):
-            store.maybe_snapshot(s, path, keys, schema, batch_id)
-        changed_tf.unpersist()
-        n_new.unpersist()
 
-    return _run(line_stream(spark, input_path, files_per_batch).writeStream.foreachBatch(write), checkpoint, available_now)
+def _read_size(spark: SparkSession, output: str) -> DataFrame:
+    return store.current(spark, f"{output}/n", LINE_COUNT).select("n_docs")
 
 
-def read_tfidf_weights(spark: SparkSession, output: str) -> DataFrame:
-    """Current ``doc_id, term, tf, df, n_docs, weight``; N is attached when reading.
+def read_document_frequency(spark: SparkSession, output: str) -> DataFrame:
+    """Current ``term, df, n_docs``."""
+    df = tfidf.document_frequency(read_term_frequency(spark, output))
+    return df.withColumn("n_docs", _read_size(spark, output).scalar())
 
-    N changes with every line, so it is kept once in its own store rather
-    than on every weight row; a weight row is rewritten only when its value
-    can change.
-    """
-    weights = store.current(
-        spark, f"{output}/weights", ["doc_id", "term"], "doc_id string, term string, tf bigint, df bigint, weight double"
-    )
-    n = store.current(spark, f"{output}/n", ["key"], "key string, n_docs bigint").select("n_docs")
-    return weights.withColumn("n_docs", n.scalar()).select("doc_id", "term", "tf", "df", "n_docs", "weight")
+
+def read_tfidf_weights(spark: SparkSession, output: str, idf: str = "integer") -> DataFrame:
+    """Current ``doc_id, term, tf, df, n_docs, weight``."""
+    tf = read_term_frequency(spark, output)
+    weights = tfidf.tfidf_weights(tf, tfidf.document_frequency(tf), _read_size(spark, output), idf)
+    return weights.select("doc_id", "term", "tf", "df", "n_docs", "weight")
 
 
 # --------------------------------------------------------- free text
@@ -217,10 +139,9 @@ def token_counts_stream(
     spark: SparkSession, input_path: str, output: str, checkpoint: str, rules: TextRules, available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    docs = _text_lines(line_stream(spark, input_path, files_per_batch))
-    items = with_fields_once(docs, _terms=filtered_terms(F.col("line"), rules)).select(F.explode("_terms").alias("item"))
-    counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    return _counts_job(counts, ["item"], output, checkpoint, available_now)
+    """Keep ``item, n`` current: how often each token occurs in the free text."""
+    parts = {output: (ITEM_COUNTS, lambda batch: profile.token_counts(_text_lines(batch), rules))}
+    return _adding_job(line_stream(spark, input_path, files_per_batch), parts, checkpoint, available_now)
 
 
 def profile_counts_stream(
@@ -228,9 +149,8 @@ def profile_counts_stream(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """All four profile features; each arriving line is ranked for keywords on its own."""
-    docs = _text_lines(line_stream(spark, input_path, files_per_batch))
-    counts = profile.text_profile_counts(docs, rules)
-    return _counts_job(counts, ["kind", "item"], output, checkpoint, available_now)
+    parts = {output: (PROFILE_COUNTS, lambda batch: profile.text_profile_counts(_text_lines(batch), rules))}
+    return _adding_job(line_stream(spark, input_path, files_per_batch), parts, checkpoint, available_now)
 
 
 # ---------------------------------------------------------- readings
@@ -262,9 +182,12 @@ def year_range_stream(
     spark: SparkSession, input_path: str, output: str, checkpoint: str, available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    readings = classify_reading_lines(line_stream(spark, input_path, files_per_batch)).where(F.col("reason").isNull())
-    counts = readings.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")
-    )
-    return _counts_job(counts, ["year"], output, checkpoint, available_now)
+    """Keep each year's number of readings and its temperature range current."""
+
+    def ranges(batch: DataFrame) -> DataFrame:
+        readings = classify_reading_lines(batch).where(F.col("reason").isNull())
+        return readings.groupBy("year").agg(
+            F.count(F.lit(1)).alias("n_readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp")
+        )
 
+    return _adding_job(line_stream(spark, input_path, files_per_batch), {output: (YEAR_RANGES, ranges)}, checkpoint, available_now)

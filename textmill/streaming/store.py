@@ -1,80 +1,77 @@
-"""A result table kept current by micro-batches: upserts by key, replay-safe.
+"""A result table kept current by micro-batches that each add their own part.
 
 Layout under the table folder:
 
-* ``log/batch_id=<n>``: the rows micro-batch ``n`` changed. A replayed batch
-  overwrites its own partition, so a batch is never counted twice.
-* ``snapshots/upto=<n>``: every row current after batch ``n``, written
-  every few batches once the previous snapshot is committed.
+* ``log/batch_id=<n>``: what micro-batch ``n`` contributes, grouped by key
+  (a count, a minimum, a maximum). A batch that runs again overwrites its
+  own partition, so nothing is counted twice, and it reads no earlier state,
+  so its work follows the batch and not the history.
+* ``snapshots/upto=<n>``: the contributions of all batches up to ``n``
+  combined, written every few batches; ``finished/upto=<n>`` marks it as
+  complete.
 
-Reading takes the latest committed snapshot and only the log partitions
-after it (pruned by ``batch_id``), then keeps, for each key, the row from
-the latest batch. The cost of a read therefore follows the table size and
-the recent batches, not the whole history.
+Reading combines the newest complete snapshot with the log after it.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.session import child_paths, is_complete_output, path_exists
+from textmill.session import path_exists
 
 SNAPSHOT_EVERY = 20
 
 
-def _log(path: str) -> str:
-    return f"{path.rstrip('/')}/log"
+@dataclass(frozen=True)
+class Table:
+    """Keys and values of a result table; ``values`` names how each is combined: ``sum``, ``min`` or ``max``."""
+
+    schema: str
+    keys: tuple[str, ...]
+    values: dict[str, str]
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        parts = [getattr(F, how)(name).alias(name) for name, how in self.values.items()]
+        return rows.groupBy(*self.keys).agg(*parts)
 
-def _snapshot(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/snapshots/upto={batch_id}"
 
+def _at(path: str, kind: str, batch_id: int | None = None) -> str:
+    names = {"log": "batch_id", "snapshots": "upto", "finished": "upto"}
+    folder = f"{path.rstrip('/')}/{kind}"
+    return folder if batch_id is None else f"{folder}/{names[kind]}={batch_id}"
 
-def upsert(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Record ``rows`` (new values for their keys) as batch ``batch_id``."""
-    rows.write.mode("overwrite").parquet(f"{_log(path)}/batch_id={batch_id}")
+
+def record(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Save what batch ``batch_id`` contributes, one row per key."""
+    rows.write.mode("overwrite").parquet(_at(path, "log", batch_id))
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The batch id of the newest committed snapshot, if any."""
-    folder = f"{path.rstrip('/')}/snapshots"
-    if not path_exists(spark, folder):
+    """The last batch of the newest complete snapshot, if there is one."""
+    if not path_exists(spark, _at(path, "finished")):
         return None
-    done = []
-    for child in child_paths(spark, folder):
-        name = child.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("upto=") and is_complete_output(spark, child):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
-
-
-def current(spark: SparkSession, path: str, keys: list[str], empty_schema) -> DataFrame:
-    """The latest row per key."""
-    snap = latest_snapshot(spark, path)
-    parts = []
-    if snap is not None:
-        parts.append(spark.read.parquet(_snapshot(path, snap)).withColumn("batch_id", F.lit(snap)))
-    if path_exists(spark, _log(path)):
-        log = spark.read.parquet(_log(path))
-        parts.append(log if snap is None else log.where(F.col("batch_id") > snap))
-    if not parts:
-        return spark.createDataFrame([], empty_schema)
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def maybe_snapshot(
-    spark: SparkSession, path: str, keys: list[str], empty_schema, batch_id: int, every: int = SNAPSHOT_EVERY
-) -> None:
-    """After every ``every``-th batch, save the current rows as a snapshot."""
-    if (batch_id + 1) % every:
-        return
-    target = _snapshot(path, batch_id)
-    if is_complete_output(spark, target):
+    return spark.read.schema("done boolean, upto long").parquet(_at(path, "finished")).agg(F.max("upto")).first()[0]
+
+
+def current(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The combined rows of all batches so far."""
+    snapshot = latest_snapshot(spark, path)
+    rows = spark.createDataFrame([], table.schema)
+    if path_exists(spark, _at(path, "log")):
+        log = spark.read.parquet(_at(path, "log"))
+        rows = (log if snapshot is None else log.where(F.col("batch_id") > snapshot)).select(*rows.columns)
+    if snapshot is not None:
+        rows = rows.unionByName(spark.read.parquet(_at(path, "snapshots", snapshot)))
+    return table.combine(rows)
+
+
+def maybe_snapshot(spark: SparkSession, path: str, table: Table, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
+    """After every ``every``-th batch, save the combined rows as a snapshot."""
+    if (batch_id + 1) % every or latest_snapshot(spark, path) == batch_id:
         return
-    current(spark, path, keys, empty_schema).write.mode("overwrite").parquet(target)
+    current(spark, path, table).write.mode("overwrite").parquet(_at(path, "snapshots", batch_id))
+    mark = spark.createDataFrame([(True,)], "done boolean").coalesce(1)
+    mark.write.mode("overwrite").parquet(_at(path, "finished", batch_id))
