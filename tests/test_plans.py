@@ -34,10 +34,18 @@ def test_profile_counts_shuffle_once(spark, sf001):
     assert count(plan, "MapInArrow") == 1
 
 
-def test_positions_do_not_window_the_readings(spark, sf001):
-    plan = final_plan(catalog.sort_readings_by_year(spark, sf001))
-    # The only window runs over the small table of per-task counts.
-    assert count(plan, "Window") == 1
+def test_positions_and_ranks_leave_rows_in_place(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As for large inputs: nothing is broadcast for its estimated size.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        positions = final_plan(catalog.sort_readings_by_year(spark, sf001))
+        ranks = final_plan(catalog.rank_profile_by_count(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for plan in (positions, ranks):
+        assert "BroadcastHashJoin" in plan
+        assert count(plan, "Window") == count(plan, "Exchange") == 0
 
 
 def test_results_do_not_depend_on_partition_count(spark, sf001):
