@@ -25,6 +25,7 @@ from textmill.session import reliable_checkpoint
 HASHES = 64
 #: Bits of the filter that keeps signatures and shingles no item has from being shuffled.
 FILTER_BITS = 1 << 22
+TEXTS_AT_ONCE = 200
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -53,28 +54,47 @@ def _size_class(shingles: int) -> int:
     return (shingles - 1).bit_length()
 
 
-def window_signatures(hashes: np.ndarray, size_class: int) -> np.ndarray:
-    """Minima under ``HASHES`` hash functions for windows of twice ``2 ** size_class`` shingles.
+def _salt(function: int, size_class: int) -> np.uint64:
+    """Makes keys of different hash functions and size classes different."""
+    return np.uint64((HASHES * size_class + function + 1) * 0x9E3779B97F4A7C15 % 2**64)
+
+
+def _wanted(keys: np.ndarray, key_filter: np.ndarray) -> np.ndarray:
+    """Low bits pick the place: those of a minimum are as good as random, unlike its high ones."""
+    return key_filter[keys & np.uint64(len(key_filter) - 1)]
 
-    Each window overlaps the next by half. Returns one row per hash function.
-    """
-    step = 1 << size_class
-    starts = np.arange(0, len(hashes), step)
-    blocks = np.empty((HASHES, len(starts)), np.uint64)
-    for h in range(HASHES):
-        blocks[h] = np.minimum.reduceat(hashes * _FACTORS[h] + _SHIFTS[h], starts)
-    return np.minimum(blocks[:, :-1], blocks[:, 1:]) if len(starts) > 1 else blocks
 
+def _starts(sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of texts that stand one after another: where each block of ``step`` shingles begins, and its text."""
+    blocks = -(-sizes // step)
+    owner = np.repeat(np.arange(len(sizes)), blocks)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    return np.repeat(np.cumsum(sizes) - sizes, blocks) + within * step, owner
 
-def _signature_keys(minima: np.ndarray, size_class: int) -> np.ndarray:
-    """Minima, made different for each hash function and size class."""
-    salt = (np.arange(HASHES, dtype=np.uint64) + np.uint64(HASHES * size_class + 1)) * np.uint64(0x9E3779B97F4A7C15)
-    return minima ^ salt[:, None]
 
+def window_keys(hashes: np.ndarray, sizes: np.ndarray, size_classes: list[int], key_filter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash keys of all windows that pass the filter, and the number of the text of each.
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    """Low bits: those of a minimum are as good as random, unlike its high ones."""
-    return keys & np.uint64(FILTER_BITS - 1)
+    ``hashes`` has the shingles of texts one after another, ``sizes`` how many
+    each has (none has zero). For size class c, windows span two blocks of
+    ``2 ** c`` shingles and overlap by one.
+    """
+    starts, _ = _starts(sizes, 1 << size_classes[0])
+    levels = []
+    for size_class in size_classes:
+        own, owner = _starts(sizes, 1 << size_class)
+        levels.append((size_class, np.searchsorted(starts, own), owner, owner[:-1] == owner[1:]))
+    texts, keys = [], []
+    for h in range(HASHES):
+        least = np.minimum.reduceat(hashes * _FACTORS[h] + _SHIFTS[h], starts)
+        for size_class, at, owner, goes_on in levels:
+            blocks = np.minimum.reduceat(least, at)
+            np.minimum(blocks[:-1], blocks[1:], out=blocks[:-1], where=goes_on)
+            blocks ^= _salt(h, size_class)
+            found = np.flatnonzero(_wanted(blocks, key_filter))
+            texts.append(owner[found])
+            keys.append(blocks[found])
+    return np.concatenate(texts), np.concatenate(keys)
 
 
 def item_keys(items: DataFrame, id_col: str, text_col: str, words_per_shingle: int) -> DataFrame:
@@ -91,7 +111,7 @@ def item_keys(items: DataFrame, id_col: str, text_col: str, words_per_shingle: i
                 if len(hashes):
                     size_class = _size_class(len(hashes))
                     minima = (hashes * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1)
-                    signature = np.unique(_signature_keys(minima[:, None], size_class))
+                    signature = np.unique(minima ^ np.array([_salt(h, size_class) for h in range(HASHES)]))
                     rows.append((item, len(hashes), size_class, signature.view(np.int64), hashes.view(np.int64)))
             columns = [list(c) for c in zip(*rows)] or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
@@ -118,30 +138,31 @@ def _key_filter(keys: DataFrame) -> np.ndarray:
     return np.unpackbits(bits.view(np.uint8), bitorder="little").view(bool)
 
 
-def _document_keys(filter_bits: np.ndarray, size_classes: list[int], words_per_shingle: int):
+def _document_keys(key_filter: np.ndarray, size_classes: list[int], words_per_shingle: int):
     """A function that yields for each document its signature and shingle keys that pass the filter."""
-    packed = np.packbits(filter_bits)
+    packed = np.packbits(key_filter)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed).view(bool)
+        lists = pa.list_(pa.int64())
         for batch in batches:
-            docs, signatures, shingles = [], [], []
-            for i, text in enumerate(batch.column(1).to_pylist()):
-                hashes = shingle_hashes(text, words_per_shingle)
-                if not len(hashes):
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(first, TEXTS_AT_ONCE)
+                hashes = [shingle_hashes(text, words_per_shingle) for text in part.column(1).to_pylist()]
+                long = [i for i, h in enumerate(hashes) if len(h)]
+                if not long or not size_classes:
                     continue
-                keys = [_signature_keys(window_signatures(hashes, c), c).ravel() for c in size_classes]
-                keys = np.concatenate(keys) if keys else hashes[:0]
-                keys = np.unique(keys[wanted[_slots(keys)]])
-                if len(keys):
-                    docs.append(i)
-                    signatures.append(keys.view(np.int64))
-                    shingles.append(np.unique(hashes[wanted[_slots(hashes)]]).view(np.int64))
-            lists = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(docs, pa.int32())), pa.array(signatures, lists), pa.array(shingles, lists)],
-                ["doc", "signature", "text"],
-            )
+                sizes = np.array([len(hashes[i]) for i in long])
+                owner, keys = window_keys(np.concatenate([hashes[i] for i in long]), sizes, size_classes, wanted)
+                order = np.argsort(owner, kind="stable")
+                texts, begin = np.unique(owner[order], return_index=True)
+                docs = [long[t] for t in texts]
+                signatures = [np.unique(k).view(np.int64) for k in np.split(keys[order], begin[1:])][: len(docs)]
+                shingles = [np.unique(hashes[i][_wanted(hashes[i], wanted)]).view(np.int64) for i in docs]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(docs, pa.int32())), pa.array(signatures, lists), pa.array(shingles, lists)],
+                    ["doc", "signature", "text"],
+                )
 
     return run
 
