@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
 from textmill.functions.text import render_list, strip_one_cr
-from textmill.operators import profile, readings, sketches, tfidf, tokens
+from textmill.operators import profile, readings, sketches, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.plans import quarantine
 from textmill.plans.profile_job import write_ranked_report
@@ -136,6 +136,21 @@ def top_weighted_terms_per_post(spark: SparkSession, data_dir: str) -> DataFrame
     return tfidf.top_weighted_terms(tfidf_weights(spark, data_dir), k=3)
 
 
+def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every #topic# of the posts, with its number of posts and the words that mark them."""
+    tf = term_frequency(spark, data_dir)
+    return topics.topic_report(
+        ingest_posts(spark, data_dir), tf, tfidf.document_frequency(tf), corpus_size(spark, data_dir)
+    )
+
+
+def post_search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write an index from each term to the ten posts it weighs most in, replacing an older one at ``path``, and read it."""
+    path = path or new_work_dir(spark, "post-index")
+    tfidf.top_posts_per_term(tfidf_weights(spark, data_dir), k=10).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.corpus_vocabulary(term_frequency(spark, data_dir), corpus_size(spark, data_dir))
 
@@ -258,6 +273,12 @@ def sort_readings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.sort_readings_by_year(ingest_readings(spark, data_dir))
 
 
+def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far outside what their station measures in that month."""
+    parsed = reading_source.classify_reading_lines(reading_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return readings.unusual_readings(parsed.select("line_id", "source_file", "ts", "temp"))
+
+
 def hottest_reading_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.hottest_reading_per_year(ingest_readings(spark, data_dir))
 

@@ -103,6 +103,17 @@ def top_weighted_terms(weights: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def top_posts_per_term(weights: DataFrame, k: int = 10) -> DataFrame:
+    """``term, rank, doc_id, weight, df``: the ``k`` posts in which each term weighs most.
+
+    As in :func:`top_weighted_terms`, each task keeps ``k`` rows per term
+    before the shuffle.
+    """
+    w = Window.partitionBy("term").orderBy(F.col("weight").desc(), F.col("doc_id"))
+    ranked = weights.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("term", "rank", "doc_id", "weight", "df")
+
+
 def corpus_vocabulary(tf: DataFrame, size: DataFrame) -> DataFrame:
     """``term, df, cf, idf, idf_real`` for every term."""
     per_term = tf.groupBy("term").agg(F.count_if(F.col("tf") > 0).alias("df"), F.sum("tf").alias("cf"))
