@@ -47,47 +47,73 @@ class WordTokenizer:
     """Token ids of texts, word by word, for a tokenizer that never joins words across white space.
 
     Each distinct word is tokenised once and its ids kept as bytes (unsigned
-    32-bit, little-endian), so a text is one lookup per word and a join.
+    32-bit, little-endian), so a text is one lookup per word and a join. The
+    table is kept with the imported library, which outlives a task in a
+    Python worker, so later tasks of the worker go on with it.
     """
 
     MARK = b"\x01"
 
-    def __init__(self, path: str, end_id: int, max_words: int = 600_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, end_id: int, max_words: int = 1_200_000):
+        import tokenizers
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = tokenizers.Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], "<u4").tobytes()
         self.max_words = max_words
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = vars(tokenizers).setdefault("_word_ids", {}).setdefault(path, {})
         vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
+        self.mark = self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids[0]
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence[[i for t, i in vocabulary.items() if re.fullmatch(r"[.!?]+(</w>)?", t)]] = True
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        """One call for all words, with a mark between them; singly where that is ambiguous."""
-        if len(words) > 1:
-            mark = self.tokenizer.encode(self.MARK.decode(), add_special_tokens=False).ids
-            joined = (b" " + self.MARK + b" ").join(words).decode()
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            at = np.flatnonzero(ids == mark[0])
-            if len(mark) == 1 and len(at) == len(words) - 1:
-                starts, stops = [0, *(at + 1).tolist()], [*at.tolist(), len(ids)]
-                return [ids[a:b].tobytes() for a, b in zip(starts, stops)]
-        return [np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes() for w in words]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().lower().split() for t in texts]
+        """One call for all words made of letters, which end with the tokens that end a word; one for the rest."""
+        letters = [w for w in words if w.decode().isalpha()]
+        found = dict(zip(letters, self._split_ids(b" ".join(letters), len(letters)) or map(self._ids, letters)))
+        others = [w for w in words if w not in found]
+        marked = (b" " + self.MARK + b" ").join(others)
+        found.update(zip(others, self._split_ids(marked, len(others), self.mark) or map(self._ids, others)))
+        return [found[w] for w in words]
+
+    def _ids(self, word: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _split_ids(self, joined: bytes, many: int, mark: int | None = None) -> list[bytes] | None:
+        """The ids of ``many`` words, cut after each end of a word, or at each ``mark`` between them; None if that fails."""
+        if not many:
+            return None
+        ids = np.array(self.tokenizer.encode_batch_fast([joined.decode()], add_special_tokens=False)[0].ids, "<u4")
+        if mark is None:
+            stops = np.flatnonzero(self.ends_word[ids]) + 1
+            starts = np.append(0, stops[:-1])
+        else:
+            at = np.flatnonzero(ids == mark)
+            starts, stops = np.append(0, at + 1), np.append(at, len(ids))
+        if len(stops) != many or len(ids) and mark is None and stops[-1] != len(ids):
+            return None
+        data = ids.tobytes()
+        return [data[i:j] for i, j in zip((4 * starts).tolist(), (4 * stops).tolist())]
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        split = [t.lower().split() for t in texts]
         if len(self.known) > self.max_words:
             self.known.clear()
-        missing = set().union(*split) - self.known.keys()
+        found = [list(map(self.known.get, words)) for words in split]
+        missing = {w for ids, words in zip(found, split) for i, w in zip(ids, words) if i is None}
         # A full stop or comma after a letter or digit is always a token of its own.
         closed = {w for w in missing if w[-1:] in b".," and w[-2:-1].isalnum()}
         plain = list((missing - closed | {w[:-1] for w in closed} | {w[-1:] for w in closed}) - self.known.keys())
         self.known.update(zip(plain, self._encode(plain)))
         for w in closed:
             self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
-        return [b"".join([*map(self.known.__getitem__, words), self.end]) for words in split]
+        for ids, words in zip(found, split):
+            if None in ids:
+                ids[:] = [self.known[w] if i is None else i for i, w in zip(ids, words)]
+            ids.append(self.end)
+        return [b"".join(ids) for ids in found]
 
 
 def choose_cuts(points: list[int], costs: list[int], length: int, goes_on: bool = False) -> list[int]:
@@ -203,5 +229,5 @@ def pack_documents(
         if waiting:
             yield flush(last=True)
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).cast("binary").alias("text"))
     return texts.mapInArrow(run, PIECES)
