@@ -50,3 +50,13 @@ def test_patterns_find_what_has_no_form(documents):
     assert found[201].spans == []
     assert all([s.kind for s in found[i].spans] == ["identifier"] for i in range(30))
     assert p.find_personal_data(documents([])).collect() == []
+
+
+def test_rare_patterns_count_beside_many_common_ones(documents):
+    """The addresses and codes are made up for the test."""
+    common = lambda i: " ".join(f"a{k} b{k} u{i}@example.org a{k} b{k} so a{k} b{k} so" for k in range(1100))
+    rows = [(i, common(i)) for i in range(4)] + [(10 + i, f"my access code v{i}@example.org") for i in range(3)]
+    rows += [(20, "my access code ZX-1234-5678")]
+    found = {r.doc: r.spans for r in p.find_personal_data(documents(rows)).collect()}
+    assert [(s.kind, s.start, s.end) for s in found[20]] == [("identifier", 15, 27)]
+    assert [len(found[i]) for i in range(4)] == [1100] * 4

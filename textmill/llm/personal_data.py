@@ -33,6 +33,9 @@ SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 CANDIDATE = r"(?<![A-Za-z0-9_-])(?=(?:[A-Za-z_-]*[0-9]){4})[A-Za-z0-9_-]{8,}+"
 KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 
+#: Patterns up to which their table is broadcast.
+MOST_PATTERNS = 100_000
+
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
 
@@ -46,8 +49,6 @@ class Trust:
     #: Share of all its places in the corpus at which an identifier follows.
     precision: float = 0.5
     rounds: int = 3
-    #: The patterns with the most seeds that are considered.
-    patterns: int = 1000
 
 
 def find_spans(text: Column, form: str) -> Column:
@@ -142,25 +143,25 @@ def score_patterns(graph: DataFrame, rounds: int) -> DataFrame:
     return patterns.withColumnRenamed("trust", "score")
 
 
-def trusted_patterns(docs: DataFrame, spans: DataFrame, text_col: str, trust: Trust) -> list[str]:
-    """The patterns that the corpus supports, at most ``trust.patterns``."""
+def _for_join(patterns: DataFrame) -> DataFrame:
+    return F.broadcast(patterns) if patterns.count() <= MOST_PATTERNS else patterns
+
+
+def trusted_patterns(docs: DataFrame, spans: DataFrame, text_col: str, trust: Trust) -> DataFrame:
+    """Every ``pattern`` that the corpus supports."""
     places = spans.select(F.explode("candidates").alias("c")).where("c.pattern != ''")
     graph = reliable_checkpoint(
         places.groupBy("c.pattern", "c.value").agg(F.bool_or("c.seed").alias("seed"), F.count(F.lit(1)).alias("n"))
     )
-    strong = score_patterns(graph, trust.rounds).where((F.col("seeds") >= trust.seeds) & (F.col("score") >= trust.score))
-    places = {r.pattern: r.places for r in strong.orderBy(F.desc("seeds"), "pattern").limit(trust.patterns).collect()}
-    if not places:
-        return []
+    scored = score_patterns(graph, trust.rounds).where((F.col("seeds") >= trust.seeds) & (F.col("score") >= trust.score))
+    strong = reliable_checkpoint(scored.select("pattern", "places"))
     words = F.split(F.lower(F.btrim(whole_text(text_col), F.lit(BLANKS))), r"\s+")
-    firsts = sorted({p.split(" ")[0] for p in places})
-    pairs = (
-        docs.select(words.alias("words"))
-        .select(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.when(a.isin(firsts), F.concat_ws(" ", a, b))).alias("pairs"))
-        .select(F.explode(F.filter("pairs", lambda p: p.isin(list(places)))).alias("pattern"))
+    pairs = docs.select(words.alias("words")).select(
+        F.explode(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("pattern")
     )
-    counts = {r.pattern: r["count"] for r in pairs.groupBy("pattern").count().collect()}
-    return sorted(p for p, n in places.items() if n >= trust.precision * counts.get(p, n))
+    counts = pairs.join(_for_join(strong.select("pattern")), "pattern", "left_semi").groupBy("pattern").count()
+    precise = F.col("places") >= trust.precision * F.coalesce("count", "places")
+    return reliable_checkpoint(strong.join(counts, "pattern", "left").where(precise).select("pattern"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", trust: Trust = Trust()) -> DataFrame:
@@ -172,14 +173,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kind ``identifier``), sorted by start and kind. One row for each row of
     ``docs``; a null text is the empty text, a null id the smallest id.
     """
-    spans = reliable_checkpoint(spans_by_form(docs, id_col, text_col))
-    patterns = trusted_patterns(docs, spans, text_col, trust)
-    marked = F.filter("candidates", lambda c: c["pattern"].isin(patterns) if patterns else F.lit(False))
-    fresh = F.filter(marked, lambda c: ~F.exists("found", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    spans = reliable_checkpoint(spans_by_form(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id()))
+    patterns = _for_join(trusted_patterns(docs, spans, text_col, trust))
+    places = spans.select("row", F.explode("candidates").alias("c")).select("row", "c.start", "c.end", "c.pattern")
+    marked = places.join(patterns, "pattern", "left_semi").groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("marked"))
+    fresh = F.filter("marked", lambda c: ~F.exists("found", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
     added = F.transform(fresh, lambda c: F.struct(
         c["start"].alias("start"), F.lit(len(FORMS)).alias("order"), c["end"].alias("end"), F.lit("identifier").alias("kind"),
         F.lit(None).cast("string").alias("value")))
-    return spans.select("doc", "version", F.col("found").alias("base"), F.sort_array(F.concat("found", added)).alias("spans"))
+    every = F.when(F.col("marked").isNull(), F.col("found")).otherwise(F.sort_array(F.concat("found", added)))
+    return spans.join(marked, "row", "left").select("doc", "version", F.col("found").alias("base"), every.alias("spans"))
 
 
 def describe(spans: Column) -> Column:
