@@ -49,3 +49,19 @@ def test_repeated_patterns_fold():
 
 def test_broken_markup():
     assert [t for _, t, _ in text_slots('a < b <p class="x>y">q</p> <b>&lt;i&gt;</b> <script>x')] == ["a < b", "q", "<i>"]
+
+
+def test_layouts_that_share_a_host(spark):
+    """Pages of one host with different layouts, and pages of unrelated sites without a URL."""
+    layouts = [
+        "<article><h1>{0}</h1><p>{1}</article>", "<main><h1>{0}</h1><p>{1}</main>", "<div><h1>{0}</h1><p>{1}</div>",
+        "<div><section><article><h1>{0}</h1><p>{1}</article></section></div>",
+    ]
+    rows, expected = [], {}
+    for i in range(40):
+        title, text = f"Title {i}", f"text {i} " * (i + 1)
+        body = layouts[i % 4].format(title, text)
+        rows.append((i, "http://a.example.org/" if i < 20 else None, f"<html><body><nav><p>Home</nav>{body}<footer>End</footer></body></html>"))
+        expected[i] = f"{title}\n{text.strip()}"
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == expected

@@ -194,46 +194,57 @@ def _load(text: str) -> list[Group]:
     return [Group(*fields) for fields in json.loads(text)]
 
 
-def main_slots(wrapper: list[Group]) -> tuple[dict[tuple[str, ...], list[bool]], set[str]]:
-    """For each group of the wrapper which of its slots are article text, and the paths of those slots.
-
-    The article is the first ``article`` or ``main`` element with text, or
-    else the innermost element with four fifths of the text that is neither
-    beside the article nor in links.
-    """
+def text_sizes(wrapper: list[Group]) -> tuple[dict[str, int], set[str], set[tuple[str, ...]]]:
+    """Of a wrapper: the text outside links in each path, the paths of slots outside menus, and the groups that are menus."""
     sizes: dict[str, int] = defaultdict(int)
+    paths: set[str] = set()
+    menus, others = set(), set()
     for group in wrapper:
         for path, (size, linked) in zip(group.paths, group.sizes):
-            if "!" not in path:
-                sizes[path] += size - linked
+            sizes[path] += size - linked
+        size, linked = (sum(s[k] for s in group.sizes) for k in (0, 1))
+        if group.repeated and linked > 0.9 * size:
+            menus.add(group.paths)
+        else:
+            others.add(group.paths)
+            paths.update(group.paths)
+    return sizes, paths, menus - others
+
+
+def main_element(sizes: dict[str, int]) -> str:
+    """The path of the element that holds the article, given the text in each path that a page has.
+
+    It is the first ``article`` or ``main`` element with text, or else the
+    innermost element with four fifths of the text that is neither beside
+    the article nor in links.
+    """
     within: dict[str, int] = defaultdict(int)
     for path, size in sizes.items():
         steps = path.split("/")
         for k in range(len(steps) + 1):
             within["/".join(steps[:k])] += size
     named = [p for p, size in within.items() if size and p.rsplit("/")[-1] in ("article", "main")]
-    held = [p for p, size in within.items() if size >= 0.8 * within[""]]
-    inner = min(named, key=lambda p: (p.rsplit("/")[-1] != "article", p.count("/"))) if named else max(held, key=len, default="")
-    if not named and inner.rsplit("/")[-1] in ("p", "li", "h1", "h2", "td", "dd", "pre"):
-        inner = inner.rpartition("/")[0]
-    chosen, paths = {}, set()
-    for group in wrapper:
-        size, linked = (sum(s[k] for s in group.sizes) for k in (0, 1))
-        menu = group.repeated and linked > 0.9 * size
-        flags = ["!" not in p and (p == inner or not inner or p.startswith(f"{inner}/")) and not menu for p in group.paths]
-        chosen[group.paths] = [a or b for a, b in zip(flags, chosen.get(group.paths, flags))]
-        paths |= {p for p, flag in zip(group.paths, flags) if flag}
-    return chosen, paths
+    if named:
+        return min(named, key=lambda p: (p.rsplit("/")[-1] != "article", p.count("/")))
+    inner = max((p for p, size in within.items() if size >= 0.8 * within[""]), key=len, default="")
+    return inner.rpartition("/")[0] if inner.rsplit("/")[-1] in ("p", "li", "h1", "h2", "td", "dd", "pre") else inner
 
 
 def apply_wrapper(page: str, wrapper) -> str:
-    """The article text of a page: its blocks in order, one on each line."""
-    chosen, paths = wrapper
+    """The article text of a page: its blocks in order, one on each line.
+
+    A host may have pages of several layouts, so the article's element is
+    looked for among the paths that this page has.
+    """
+    sizes, paths, menus = wrapper
     slots = text_slots(page)
+    inner = main_element({path: sizes[path] for path, _, _ in slots if "!" not in path})
     kept = []
     for group in expression(slots):
-        flags = chosen.get(group.paths) or [p in paths for p in group.paths]
-        kept += [i for blocks, flag in zip(group.blocks, flags) if flag for i in blocks]
+        for path, blocks in zip(group.paths, group.blocks):
+            inside = "!" not in path and (not inner or path == inner or path.startswith(f"{inner}/"))
+            if inside and path in paths and group.paths not in menus:
+                kept += blocks
     return "\n".join(slots[i][1] for i in sorted(kept))
 
 
@@ -291,7 +302,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
         for texts, inferred in batches:
             for text in inferred.unique():
                 if text not in known:
-                    known[text] = main_slots(_load(text))
+                    known[text] = text_sizes(_load(text))
             yield pd.Series([apply_wrapper(page, known[w]) for page, w in zip(texts, inferred)], dtype=object)
 
     joined = hosted.join(wrappers, host)
