@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from textmill.llm.columns import whole_id, whole_text
 from textmill.llm.decontamination import contained_items
+from textmill.llm.language_id import identify_languages
 from textmill.llm.language_model import score_texts
 from textmill.llm.line_dedup import drop_repeated_lines
 from textmill.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from textmill.llm.personal_data import FORMS, describe, find_personal_data
 from textmill.llm.quality_rules import judge_documents
 from textmill.llm.sharding import assign_shards, choose_shard, document_sizes, number_slots, shard_tree
 from textmill.llm.simhash import near_duplicates
+from textmill.llm.vector_codes import compress_vectors, with_label_error
 from textmill.llm.web_archives import archive_and_read
 from textmill.llm.wrappers import extract_text
 
@@ -110,3 +113,23 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.col("doc").alias("doc_id"), (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
         "base_score", "score", "bits_per_byte",
     )
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding as eight codebook entries, with the error of that and a digest of the codebooks."""
+    codes = compress_vectors(_table(spark, sf_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_label_error(codes.rows).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them, by a hash of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = _table(spark, sf_dir, "documents")
+    found = identify_languages(docs, learn=~held_out)
+    return found.select(
+        F.col("doc").alias("doc_id"), (F.crc32(F.col("doc").cast("string")) % 4 == 2).alias("held_out"),
+        F.col("lang").alias("lang_pred"), F.col("margin").alias("score"),
+    )
