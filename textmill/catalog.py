@@ -24,6 +24,7 @@ from textmill.operators import keywords as kw
 from textmill.functions.text import render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
+from textmill.operators.new_words import discover_new_words as find_new_words
 from textmill.plans import quarantine
 from textmill.plans.profile_job import write_ranked_report
 from textmill.plans.strict import run_strict
@@ -155,6 +156,11 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.corpus_vocabulary(term_frequency(spark, data_dir), corpus_size(spark, data_dir))
 
 
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the posts that the lexicon lacks, such as slang and names."""
+    return find_new_words(ingest_posts(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+
+
 def _post_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
     posts_df = ingest_posts(spark, data_dir)
