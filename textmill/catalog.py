@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.operators import keywords as kw
-from textmill.functions.text import render_list, strip_one_cr
-from textmill.operators import profile, readings, sketches, tfidf, tokens, topics
+from textmill.functions.text import SENTENCE_BREAK, render_list, strip_one_cr
+from textmill.operators import profile, readings, sketches, tagger, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.operators.new_words import discover_new_words as find_new_words
 from textmill.plans import quarantine
@@ -231,6 +231,22 @@ def text_profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.text_profile_counts(text_documents(spark, data_dir), rules_for(spark, data_dir))
 
 
+def check_hand_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hand-tagged word with the tag that a tagger gives it which never saw its sentence."""
+    return tagger.check_tags(read_table(spark, data_dir, "tagged_sentences"))
+
+
+def content_words_by_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``line_id, sent_no, pos, term, tag``: the free text's content words, by their part of speech in context."""
+    rules = rules_for(spark, data_dir)
+    lexicon = read_table(spark, data_dir, "lexicon")
+    counts = tagger.learn_tags(read_table(spark, data_dir, "tagged_sentences"), lexicon)
+    pieces = text_documents(spark, data_dir).select("line_id", F.posexplode(F.split("line", SENTENCE_BREAK)).alias("sent_no", "piece"))
+    sentences = tokens.with_terms(pieces, F.col("piece"), rules).where(F.size("terms") > 0)
+    found = tagger.content_terms(sentences, counts, lexicon, ["line_id", "sent_no"])
+    return tokens.remove_stopwords(found, rules)
+
+
 def profile_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """``source_file, kind, item, n``: the four profile features counted per source file."""
     lines = spread(read_table(spark, data_dir, "text_lines")).select(
