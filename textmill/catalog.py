@@ -25,6 +25,7 @@ from textmill.functions.text import SENTENCE_BREAK, render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tagger, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.operators.new_words import discover_new_words as find_new_words
+from textmill.operators import similar_posts, themes
 from textmill.plans import quarantine
 from textmill.plans.profile_job import write_ranked_report
 from textmill.plans.strict import run_strict
@@ -156,6 +157,16 @@ def corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return tfidf.corpus_vocabulary(term_frequency(spark, data_dir), corpus_size(spark, data_dir))
 
 
+def recommend_similar_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five other posts with the most similar words for the reader of each post."""
+    return similar_posts.recommend_similar_posts(tfidf_weights(spark, data_dir))
+
+
+def group_posts_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All posts split into twenty themes by their words."""
+    return themes.group_by_theme(tfidf_weights(spark, data_dir))
+
+
 def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of the posts that the lexicon lacks, such as slang and names."""
     return find_new_words(ingest_posts(spark, data_dir), read_table(spark, data_dir, "lexicon"))
