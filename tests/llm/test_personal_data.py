@@ -60,3 +60,44 @@ def test_rare_patterns_count_beside_many_common_ones(documents):
     found = {r.doc: r.spans for r in p.find_personal_data(documents(rows)).collect()}
     assert [(s.kind, s.start, s.end) for s in found[20]] == [("identifier", 15, 27)]
     assert [len(found[i]) for i in range(4)] == [1100] * 4
+
+
+def made_up_key(rng, n):
+    return "".join(rng.choices("0123456789abcdef", k=n - 2)) + "1a"
+
+
+def test_labels_without_white_space_and_long_words(documents):
+    """The keys are made up for the test."""
+    rng = random.Random(5)
+    long_word = "w" * 700
+    forms = ["user{} token={}", 'row{} api_key="{}" end', "n{} id:{}", long_word + "{} " + long_word + "  {}"]
+    rows = [(10 * i + k, form.format(i if k < 3 else "", made_up_key(rng, 40))) for i in range(6) for k, form in enumerate(forms)]
+    rows += [(1000 + k, form.format("x" if k < 3 else "", "AB-1234-5678")) for k, form in enumerate(forms)]
+    found = {r.doc: r.spans for r in p.find_personal_data(documents(rows)).collect()}
+    for k, _ in enumerate(forms):
+        text = dict(rows)[1000 + k]
+        assert [(s.start, s.end) for s in found[1000 + k]] == [(text.index("AB-"), text.index("AB-") + 12)]
+
+
+def test_found_identifiers_support_new_patterns(documents):
+    """The keys and codes are made up for the test."""
+    rng = random.Random(7)
+    codes = [f"QX-{rng.randrange(10**7, 10**8)}" for _ in range(6)]
+    rows = [(i, f"his secret word {made_up_key(rng, 40)} too") for i in range(20)]
+    rows += [(100 + i, f"his secret word {code} too") for i, code in enumerate(codes)]
+    rows += [(200 + i, f"her member code {code} here") for i, code in enumerate(codes)]
+    rows += [(300, "her member code ZZ-99998888 here"), (301, "the order number ZZ-77776666 here")]
+    found = {r.doc: len(r.spans) for r in p.find_personal_data(documents(rows)).collect()}
+    assert found == {i: int(i != 301) for i, _ in rows}
+
+
+def test_patterns_are_read_alike_in_both_directions(spark):
+    rng = random.Random(9)
+    parts = ["a", "id:", "=", ":", " ", "\n", "  ", "Key", "é", "::", "x=y", '"', "(", "w" * 120]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 9))) for _ in range(400)]
+    df = spark.createDataFrame([(t.strip(" \n"),) for t in texts], "text string")
+    for gap in (" ", "\n "):
+        read = df.withColumn("text", p.F.concat("text", p.F.lit(gap)))
+        last = p.F.element_at(p._patterns_of(p.F.col("text")), -1)
+        rows = read.select("text", last.alias("forwards"), p._pattern(p.F.col("text"), p.F.length("text")).alias("backwards")).collect()
+        assert [r.text for r in rows if r.forwards != r.backwards] == []

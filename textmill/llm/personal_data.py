@@ -1,12 +1,13 @@
 """Find personal data by form, and more of it by the words that come before it.
 
 E-mail and IP addresses, card and phone numbers have a form that can be
-checked. Together with long hexadecimal keys they are the seeds: the two
-words before a seed are a pattern, and patterns and the strings that follow
-them make a graph. Scores pass over it in both directions, so a pattern is
-trusted for the strings that trusted patterns also lead to. The best
-patterns then mark the strings after them whose form alone says nothing.
-Everything runs as DataFrame expressions.
+checked. Together with long hexadecimal keys they are the seeds. The words
+before a seed are a pattern, and patterns and the strings that follow them
+make a graph. In each round, patterns that enough known identifiers follow
+become trusted, and the strings after trusted patterns become known
+identifiers, which support further patterns in the next round. A pattern
+is only considered if most of its places in the whole corpus have such a
+string after them. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -35,6 +36,14 @@ KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,}$"
 
 #: Patterns up to which their table is broadcast.
 MOST_PATTERNS = 100_000
+#: Where a text is cut into context words: at white space, and after "=" or ":" even without it.
+WORD_BREAK = r"\s+|(?<=[=:])(?=[^=:\s])"
+#: The same, read backwards from an identifier: an opening quote or bracket, the word before, and the one before that.
+BACKWARDS = r"^[\"'(\[<{]{0,2}+(?=[\s=:])\s*+([=:]*+[^\s=:]*+)\s*+([=:]*+[^\s=:]*+)"
+#: Characters that are read backwards at first; more only if the words don't end there.
+NEAR = 100
+#: Bits of the filter that passes over word pairs which can't be patterns.
+FILTER_BITS = 1 << 18
 
 SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 
@@ -43,12 +52,12 @@ SPANS = "array<struct<start:int,order:int,end:int,kind:string,value:string>>"
 class Trust:
     """When a pattern is believed."""
 
-    #: Different seeds that follow it, and the share of what follows it that is believed.
+    #: Different known identifiers that follow it, and the share of what follows it that is believed.
     seeds: int = 3
     score: float = 0.5
     #: Share of all its places in the corpus at which an identifier follows.
     precision: float = 0.5
-    rounds: int = 3
+    rounds: int = 4
 
 
 def find_spans(text: Column, form: str) -> Column:
@@ -93,11 +102,30 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _as_pattern(before: Column, word: Column) -> Column:
+    """The hash of the pattern that ``word`` ends: the word alone if it is a label such as ``id:``, else two words. Null if there is none."""
+    label = word.rlike("[^=:][=:]+$")
+    return F.when(label, F.xxhash64(word)).when((before != "") & (word != ""), F.xxhash64(F.concat(before, F.lit(" "), word)))
+
+
 def _pattern(text: Column, start: Column) -> Column:
-    """The two words before a place, in lower case, or the empty string; an opening quote or bracket may stand between."""
-    before = F.lower(F.substring(text, F.greatest(start - 200, F.lit(0)) + 1, F.least(start, F.lit(200))))
-    words = [F.regexp_extract(before, r"(\S+)\s+(\S+)\s+[\"'(\[<{]{0,2}$", i) for i in (1, 2)]
-    return F.when(words[0] == "", F.lit("")).otherwise(F.concat_ws(" ", *words))
+    """The pattern before a place in the text, in lower case."""
+
+    def read(size):
+        back = F.reverse(F.substring(text, start - size + 1, size))
+        words = [F.lower(F.reverse(F.regexp_extract(back, BACKWARDS, i))) for i in (1, 2)]
+        return F.length(F.regexp_extract(back, BACKWARDS, 0)), _as_pattern(words[1], words[0])
+
+    used, near = read(F.least(start, F.lit(NEAR)))
+    _, whole = read(start)
+    return F.when((used == NEAR) & (start > NEAR), whole).otherwise(near)
+
+
+def _patterns_of(text: Column) -> Column:
+    """The pattern at every word of the text, followed by an identifier or not."""
+    words = F.split(F.lower(F.btrim(text, F.lit(BLANKS))), WORD_BREAK)
+    before = F.concat(F.array(F.lit("")), words)
+    return F.zip_with(F.slice(before, 1, F.size(words)), words, _as_pattern)
 
 
 def _marked(text: Column, order: int, kind: str) -> Column:
@@ -124,44 +152,67 @@ def spans_by_form(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return named.withColumn("candidates", placed).select("doc", "version", "found", "candidates")
 
 
-def score_patterns(graph: DataFrame, rounds: int) -> DataFrame:
-    """``pattern``, ``score``, ``seeds`` and ``places``, from ``pattern``, ``value``, ``seed`` and ``n`` (places).
+def bootstrap_patterns(graph: DataFrame, trust: Trust) -> DataFrame:
+    """The trusted ``pattern``s of a graph of ``pattern``, ``value`` and ``seed``.
 
     Seeds have the score 1. A pattern's score is the mean of its values',
-    with one doubtful value added; a value's that of its best pattern.
+    with one doubtful value added; a value's is that of its best trusted
+    pattern, and 0 before it has one. Values with a score are known.
     """
     scored = graph.withColumn("score", F.col("seed").cast("double"))
-    for step in range(rounds):
+    trusted, before = None, -1
+    for _ in range(trust.rounds):
         patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if("seed").alias("seeds"), F.sum("n").alias("places")
+            (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("trust"), F.count_if(F.col("score") > 0).alias("known")
         )
-        if step < rounds - 1:
-            best = graph.join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("best"))
-            scored = reliable_checkpoint(
-                graph.join(best, "value").withColumn("score", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))).drop("best")
-            )
-    return patterns.withColumnRenamed("trust", "score")
+        trusted = reliable_checkpoint(patterns.where((F.col("known") >= trust.seeds) & (F.col("trust") >= trust.score)))
+        found = trusted.count()
+        if found == before:
+            break
+        before = found
+        best = graph.join(_for_join(trusted), "pattern").groupBy("value").agg(F.max("trust").alias("best"))
+        score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
+        scored = reliable_checkpoint(graph.join(best, "value", "left").withColumn("score", score).drop("best"))
+    return trusted.select("pattern")
 
 
 def _for_join(patterns: DataFrame) -> DataFrame:
     return F.broadcast(patterns) if patterns.count() <= MOST_PATTERNS else patterns
 
 
+def count_patterns(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
+    """``pattern, count``: the places of each of ``patterns`` in all texts.
+
+    A bit filter of fixed size drops nearly all other patterns inside the
+    texts, so what is left can be counted before it is joined.
+    """
+    bits = [0] * (FILTER_BITS // 64)
+    for row in patterns.select(F.pmod("pattern", F.lit(FILTER_BITS)).alias("bit")).distinct().collect():
+        bits[row.bit // 64] |= 1 << (row.bit % 64)
+    # One constant that is folded once; an array of literals would slow down planning.
+    words = F.split(F.lit(",".join(str(b - (1 << 64) if b >> 63 else b) for b in bits)), ",").cast("array<long>")
+
+    def listed(pattern):
+        bit = F.pmod(pattern, F.lit(FILTER_BITS)).cast("int")
+        return F.call_function("bit_get", F.get(words, F.shiftright(bit, 6)), bit.bitwiseAND(F.lit(63))) == 1
+
+    found = docs.select(F.explode(F.filter(_patterns_of(whole_text(text_col)), listed)).alias("pattern"))
+    return found.groupBy("pattern").count().join(_for_join(patterns.select("pattern")), "pattern", "left_semi")
+
+
 def trusted_patterns(docs: DataFrame, spans: DataFrame, text_col: str, trust: Trust) -> DataFrame:
     """Every ``pattern`` that the corpus supports."""
-    places = spans.select(F.explode("candidates").alias("c")).where("c.pattern != ''")
+    places = spans.select(F.explode("candidates").alias("c")).where("c.pattern is not null")
     graph = reliable_checkpoint(
         places.groupBy("c.pattern", "c.value").agg(F.bool_or("c.seed").alias("seed"), F.count(F.lit(1)).alias("n"))
     )
-    scored = score_patterns(graph, trust.rounds).where((F.col("seeds") >= trust.seeds) & (F.col("score") >= trust.score))
-    strong = reliable_checkpoint(scored.select("pattern", "places"))
-    words = F.split(F.lower(F.btrim(whole_text(text_col), F.lit(BLANKS))), r"\s+")
-    pairs = docs.select(words.alias("words")).select(
-        F.explode(F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("pattern")
+    possible = reliable_checkpoint(
+        graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("places")).where(F.col("values") >= trust.seeds)
     )
-    counts = pairs.join(_for_join(strong.select("pattern")), "pattern", "left_semi").groupBy("pattern").count()
-    precise = F.col("places") >= trust.precision * F.coalesce("count", "places")
-    return reliable_checkpoint(strong.join(counts, "pattern", "left").where(precise).select("pattern"))
+    counts = count_patterns(docs, possible, text_col)
+    precise = possible.join(counts, "pattern").where(F.col("places") >= trust.precision * F.col("count")).select("pattern")
+    precise = reliable_checkpoint(precise)
+    return bootstrap_patterns(reliable_checkpoint(graph.join(_for_join(precise), "pattern", "left_semi")), trust)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", trust: Trust = Trust()) -> DataFrame:

@@ -21,6 +21,7 @@ from textmill.llm.simhash import near_duplicates
 from textmill.llm.vector_codes import compress_vectors, with_label_error
 from textmill.llm.web_archives import archive_and_read
 from textmill.llm.wrappers import extract_text
+from textmill.sources.lines import spread
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -95,7 +96,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: how much of each kind, and where."""
-    found = find_personal_data(_table(spark, sf_dir, "documents"))
+    found = find_personal_data(spread(_table(spark, sf_dir, "documents")))
     counts = [
         F.size(F.filter("base", lambda s: s["order"] == order)).cast("long").alias(f"n_{kind}")
         for order, kind in enumerate(FORMS)
