@@ -5,6 +5,7 @@ import zipfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from textmill.llm import web_archives as w
 
@@ -60,3 +61,19 @@ def test_large_payloads_only_and_no_pages(spark):
     found = w.archive_and_read(spark, pages, min_revisit_bytes=3).collect()
     assert {r.id: r.refers_to for r in found} == {1: None, 2: None, 3: 4, 4: None}
     assert w.archive_and_read(spark, pages.limit(0)).collect() == []
+
+
+def test_many_packages_are_read_by_many_tasks(spark, monkeypatch):
+    pages = spark.range(64).select(F.col("id").alias("page_id"), F.lit(None).alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 5).alias("html"))
+    packages = w.write_packages(pages.repartition(4), w.new_work_dir(spark, "test-archives"), max_bytes=500)
+    assert packages.count() >= 16
+    for task_bytes, least in ((w.TASK_BYTES, 4), (2000, 6)):
+        monkeypatch.setattr(w, "TASK_BYTES", task_bytes)
+        rows = w.read_records(packages).select("id", F.spark_partition_id().alias("task")).collect()
+        assert sorted(r.id for r in rows) == list(range(64))
+        assert len({r.task for r in rows}) >= least
+
+
+def test_pages_with_columns_of_the_same_names(spark):
+    pages = spark.createDataFrame([(1, None, "ab", 7, "x"), (2, None, "ab", 8, "y")], "page_id long, url string, html string, refers_to long, digest string")
+    assert {r.id: r.refers_to for r in w.archive_and_read(spark, pages).collect()} == {1: 2, 2: None}

@@ -27,6 +27,8 @@ from textmill.session import new_work_dir, reliable_checkpoint
 
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Compressed bytes that a task reads back, unless that leaves cores without work.
+TASK_BYTES = 64 << 20
 RECORDS = "id long, url string, type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -34,8 +36,10 @@ def find_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
     """``pages`` with ``digest`` (SHA-1 in hex) and ``refers_to``.
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, all refer
-    to the one with the largest id, which itself refers to none.
+    to the one with the largest id, which itself refers to none. Columns of
+    these two names are replaced.
     """
+    pages = pages.drop("refers_to")
     payload = whole_text(payload_col)
     key, head = free_names(pages, "page_key", "head_id")
     keyed = pages.withColumns({key: whole_id(id_col), "digest": F.sha1(payload.cast("binary"))})
@@ -213,7 +217,11 @@ def list_ranges(packages: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
 
 
 def read_records(packages: DataFrame) -> DataFrame:
-    """All records of the packages at ``path``; revisits have no ``payload``. No packages: no rows."""
+    """All records of the packages at ``path``; revisits have no ``payload``. No packages: no rows.
+
+    Ranges are dealt to as many tasks as their bytes ask for, not by the size
+    of the small table that names them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
@@ -225,7 +233,12 @@ def read_records(packages: DataFrame) -> DataFrame:
                     rows = [parse_record(gzip.decompress(file.read(length))) for length in lengths]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return list_ranges(packages).repartition("path", "start").mapInArrow(run, RECORDS)
+    ranges = reliable_checkpoint(list_ranges(packages))
+    size = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    count, total = ranges.agg(F.count(F.lit(1)), F.sum(size)).first()
+    cores = packages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(count, cores), -(-(total or 0) // TASK_BYTES), 1)
+    return ranges.repartition(tasks).mapInArrow(run, RECORDS)
 
 
 def archive_and_read(spark: SparkSession, pages: DataFrame, **options) -> DataFrame:
