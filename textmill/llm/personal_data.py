@@ -139,7 +139,10 @@ def _marked(text: Column, order: int, kind: str) -> Column:
 
 
 def spans_by_form(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc``, ``version`` (hash of the text), ``found`` (spans of valid matches with their kind) and ``candidates``."""
+    """``doc``, ``version`` (hash of the text), ``found`` (spans of valid matches with their kind), ``candidates`` and ``own``.
+
+    ``own`` has the patterns at all words of a text with candidates, and is null for others.
+    """
     texts = docs.select(whole_id(id_col).alias("doc"), whole_text(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     found = [_marked(F.col("text"), order, kind) for order, kind in enumerate(FORMS)]
     named = texts.withColumns({"found": F.sort_array(F.concat(*found)), "others": find_spans(F.col("text"), CANDIDATE)})
@@ -149,7 +152,8 @@ def spans_by_form(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     placed = F.transform(F.concat(seeds, unsure), lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), F.xxhash64(c["value"]).alias("value"), c["seed"].alias("seed"),
         _pattern(F.col("text"), c["start"]).alias("pattern")))
-    return named.withColumn("candidates", placed).select("doc", "version", "found", "candidates")
+    own = F.when(F.size("found") + F.size("others") > 0, _patterns_of(F.col("text")))
+    return named.withColumns({"candidates": placed, "own": own}).select("doc", "version", "found", "candidates", "own")
 
 
 def bootstrap_patterns(graph: DataFrame, trust: Trust) -> DataFrame:
@@ -180,11 +184,11 @@ def _for_join(patterns: DataFrame) -> DataFrame:
     return F.broadcast(patterns) if patterns.count() <= MOST_PATTERNS else patterns
 
 
-def count_patterns(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataFrame:
-    """``pattern, count``: the places of each of ``patterns`` in all texts.
+def count_patterns(texts: DataFrame, found: Column, patterns: DataFrame) -> DataFrame:
+    """``pattern, count`` over the arrays ``found``, for all ``patterns`` and a few others.
 
     A bit filter of fixed size drops nearly all other patterns inside the
-    texts, so what is left can be counted before it is joined.
+    texts, so what is left can be counted before anything is joined.
     """
     bits = [0] * (FILTER_BITS // 64)
     for row in patterns.select(F.pmod("pattern", F.lit(FILTER_BITS)).alias("bit")).distinct().collect():
@@ -196,8 +200,7 @@ def count_patterns(docs: DataFrame, patterns: DataFrame, text_col: str) -> DataF
         bit = F.pmod(pattern, F.lit(FILTER_BITS)).cast("int")
         return F.call_function("bit_get", F.get(words, F.shiftright(bit, 6)), bit.bitwiseAND(F.lit(63))) == 1
 
-    found = docs.select(F.explode(F.filter(_patterns_of(whole_text(text_col)), listed)).alias("pattern"))
-    return found.groupBy("pattern").count().join(_for_join(patterns.select("pattern")), "pattern", "left_semi")
+    return texts.select(F.explode(F.filter(found, listed)).alias("pattern")).groupBy("pattern").count()
 
 
 def trusted_patterns(docs: DataFrame, spans: DataFrame, text_col: str, trust: Trust) -> DataFrame:
@@ -209,9 +212,12 @@ def trusted_patterns(docs: DataFrame, spans: DataFrame, text_col: str, trust: Tr
     possible = reliable_checkpoint(
         graph.groupBy("pattern").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("places")).where(F.col("values") >= trust.seeds)
     )
-    counts = count_patterns(docs, possible, text_col)
-    precise = possible.join(counts, "pattern").where(F.col("places") >= trust.precision * F.col("count")).select("pattern")
-    precise = reliable_checkpoint(precise)
+    # A pattern that is too frequent in texts with candidates is no less so in all; this leaves few to count there.
+    for texts, found in ((spans, F.col("own")), (docs, _patterns_of(whole_text(text_col)))):
+        counts = count_patterns(texts, found, possible)
+        precise = F.col("places") >= trust.precision * F.col("count")
+        possible = reliable_checkpoint(possible.join(counts, "pattern").where(precise).select("pattern", "places"))
+    precise = possible.select("pattern")
     return bootstrap_patterns(reliable_checkpoint(graph.join(_for_join(precise), "pattern", "left_semi")), trust)
 
 
