@@ -35,7 +35,6 @@ def test_cuts_cost_the_least():
 
 def check(rows, pieces, length):
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     expected = sorted(tuple(tokenizer.encode(t or "", add_special_tokens=False).ids) + (2,) for _, t in rows)
     by_doc = {}
     for p in pieces:
@@ -70,5 +69,10 @@ def test_every_token_is_placed_once(documents):
     check(rows, pack_documents(documents(rows).coalesce(1), PATH).collect(), 4096)
 
 
+def test_special_strings_get_the_ids_of_a_plain_call(documents):
+    rows = [(1, "a <|endoftext|> b"), (2, "a<|endoftext|>b. It's"), (3, "A <|ENDOFTEXT|> b"), (4, "<|startoftext|>"), (5, "<| endoftext |>"), (6, "plain")]
+    check(rows, pack_documents(documents(rows), PATH).collect(), 4096)
+
+
 def test_empty_table(documents):
     assert pack_documents(documents([]), PATH).collect() == []

@@ -65,3 +65,18 @@ def test_layouts_that_share_a_host(spark):
         expected[i] = f"{title}\n{text.strip()}"
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == expected
+
+
+def test_markup_in_attributes_stays_out():
+    page = """<p title="1 < 2">para <a data-card='<div class="x"><p>junk</p></div>' href=x">link</a><p title = "a>b" >next</p>"""
+    assert [t for _, t, _ in text_slots(page)] == ["para link", "next"]
+    assert [t for _, t, _ in text_slots('<p class="open>one</p><p>two')] == ["one", "two"]
+    assert [t for _, t, _ in text_slots("<p>seen</p><!-- hidden <p>too</p> and this")] == ["seen"]
+    assert len(text_slots("<p>a</p>" + "<a " * 100_000)) == 2
+
+
+def test_a_title_just_before_the_article(spark):
+    page = "<html><body><nav><p>Home</nav><main><h1>Title {0}</h1><article><p>text {0}</article><p>More</main></body></html>"
+    rows = [(i, "http://a.example.org/", page.format(i)) for i in range(6)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Title {i}\ntext {i}" for i in range(6)}

@@ -58,7 +58,8 @@ class WordTokenizer:
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = {str(t.content).lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special = re.compile(b"|".join(map(re.escape, sorted(added))) or b"(?!)")
         self.end = np.array([end_id], "<u4").tobytes()
         self.max_words = max_words
         self.known: dict[bytes, bytes] = vars(tokenizers).setdefault("_word_ids", {}).setdefault(path, {})
@@ -98,7 +99,9 @@ class WordTokenizer:
         return [data[i:j] for i, j in zip((4 * starts).tolist(), (4 * stops).tolist())]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.lower().split() for t in texts]
+        # Strings that stand for one special token may touch other words and depend on case; such texts are encoded whole.
+        whole = {i: self._ids(t) + self.end for i, t in enumerate(texts) if self.special.search(t.lower())}
+        split = [[] if i in whole else t.lower().split() for i, t in enumerate(texts)]
         if len(self.known) > self.max_words:
             self.known.clear()
         found = [list(map(self.known.get, words)) for words in split]
@@ -113,7 +116,7 @@ class WordTokenizer:
             if None in ids:
                 ids[:] = [self.known[w] if i is None else i for i, w in zip(ids, words)]
             ids.append(self.end)
-        return [b"".join(ids) for ids in found]
+        return [whole.get(i) or b"".join(ids) for i, ids in enumerate(found)]
 
 
 def choose_cuts(points: list[int], costs: list[int], length: int, goes_on: bool = False) -> list[int]:

@@ -48,8 +48,8 @@ SIDE_NAMES = set(
     "promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
-#: A tag, with quoted attribute values, or a comment or declaration.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"<]*"|'[^'<]*')*+)>|<[!?/][^<>]*>|<[a-zA-Z][^<>]*>""", re.S)
+#: A tag or a comment or declaration. A quote opens a value only after "=", and the value may hold anything else.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<[!?/][^>]*+>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WHITE = re.compile(r"[ \t\n\x0b\f\r]+")
 LONGEST_PATTERN = 4
@@ -84,14 +84,17 @@ def text_slots(page: str) -> list[tuple[str, str, int]]:
         words.clear()
         linked = 0
 
+    last_tag_end = page.rfind(">") + 1  # no search for the end of a tag goes beyond it
     while at < len(page):
-        match = TAG.search(page, at)
+        match = TAG.search(page, at, last_tag_end)
         text = html.unescape(page[at : match.start() if match else len(page)])
         words.append(text)
         linked += len(text.strip()) if in_link else 0
         if not match:
             break
         at = match.end()
+        if match[0].startswith("<!--") and not match[0].endswith("-->"):
+            break  # an open comment hides the rest
         tag = (match[2] or "").lower()
         if tag in RAW and not match[1]:
             end = re.compile(f"</{tag}[^<>]*>", re.I).search(page, at)
@@ -245,7 +248,16 @@ def apply_wrapper(page: str, wrapper) -> str:
             inside = "!" not in path and (not inner or path == inner or path.startswith(f"{inner}/"))
             if inside and path in paths and group.paths not in menus:
                 kept += blocks
-    return "\n".join(slots[i][1] for i in sorted(kept))
+    kept.sort()
+    # A heading may stand just before the article's element, in one that holds both.
+    while kept and kept[0] and _is_heading_of(slots[kept[0] - 1][0], inner):
+        kept.insert(0, kept[0] - 1)
+    return "\n".join(slots[i][1] for i in kept)
+
+
+def _is_heading_of(path: str, inner: str) -> bool:
+    around, _, element = path.rpartition("/")
+    return element in ("h1", "h2") and "!" not in path and inner.rpartition("/")[-1] == "article" and inner.startswith(f"{around}/")
 
 
 def infer_wrappers(pages: DataFrame, host_col: str, html_col: str) -> DataFrame:
