@@ -41,6 +41,16 @@ def test_items_inside_documents(spark, documents, monkeypatch, filter_bits):
     assert kept == {i for i, _ in docs} - {doc for doc, _ in by_hand(docs, items)}
 
 
+def test_a_phrase_in_all_items_and_documents(spark, documents):
+    rng = random.Random(4)
+    text = lambda k: " ".join(f"w{rng.randrange(900)}" for _ in range(k))
+    phrase = "which of the following is true about"
+    items = [(i, f"{phrase} {text(20)}") for i in range(60)]
+    docs = [(i, f"{text(40)} {phrase if i % 5 else items[i % 60][1]} {text(40)}") for i in range(200)]
+    found = d.contained_items(documents(docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc, r.item) for r in found.collect()} == by_hand(docs, items) == {(i, i % 60) for i in range(0, 200, 5)}
+
+
 def test_empty_tables_and_null_ids(spark, documents):
     items = spark.createDataFrame([(None, "a b c d e f")], "item_id long, text string")
     assert d.contained_items(documents([]), items).collect() == []

@@ -186,11 +186,11 @@ def contained_items(
     hits = reliable_checkpoint(texts.mapInArrow(find, "doc long, signature array<long>, text array<long>"))
     met = hits.select("doc", F.explode("signature").alias("key")).join(keys.where("signature").select("key", "item"), "key")
     candidates = met.select("doc", "item").distinct()
-    shared = hits.select("doc", F.explode("text").alias("key")).distinct().join(
-        keys.where("!signature").select("key", "item").distinct(), "key"
-    )
-    counts = shared.groupBy("doc", "item").agg(F.count(F.lit(1)).alias("shared"))
-    found = candidates.join(counts, ["doc", "item"]).join(sizes, "item")
+    # Only candidates are paired with their item's shingles: a phrase that most items and documents have adds no pairs.
+    asked = candidates.join(keys.where("!signature").select("item", "key").distinct(), "item")
+    present = hits.select("doc", F.explode("text").alias("key")).distinct()
+    counts = asked.join(present, ["doc", "key"]).groupBy("doc", "item").agg(F.count(F.lit(1)).alias("shared"))
+    found = counts.join(sizes, "item")
     share = F.col("shared") / F.col("shingles")
     return found.where(share >= containment).select("doc", "item", "shingles", share.alias("containment"))
 
