@@ -75,3 +75,23 @@ def test_without_labels_and_with_odd_rows(spark):
     for some in (labels, labels.limit(0)):
         assert [r.stratum for r in q.keep_good_documents(docs, some).collect()] == [2]
     assert q.keep_good_documents(docs.limit(0), labels).collect() == []
+
+
+def test_a_rule_too_strict_for_a_language_keeps_its_milder_cutoff(spark):
+    rows = []
+    for i in range(1500):
+        for lang in ("en", "fr"):
+            good, held_out = i % 4 > 0, i % 3 > 0
+            # A tenth of the good held-out French documents looks like the milder half of the bad ones.
+            share = (0.06 if lang == "fr" and held_out and i % 10 == 1 else 0.0) if good else (0.06, 0.35)[i % 8 > 3]
+            rows.append((lang, good, held_out, share))
+    table = spark.createDataFrame(rows, "stratum string, good boolean, held_out boolean, symbol_share double")
+    table = table.withColumns({rule: F.lit(0.0) for rule in q.RULES if rule != "symbol_share"})
+    found = {r.stratum: {x.rule: x.cutoff for x in r.rules} for r in q.choose_cutoffs(table).collect()}
+    assert found == {"en": {"symbol_share": 0.05}, "fr": {"symbol_share": 0.07}}
+
+
+def test_languages_with_few_labels_share_their_rules(spark):
+    rows = [("big", True, True)] * 400 + [("a", True, True)] * 50 + [("b", True, True)] * 20 + [("b", False, False)]
+    table = spark.createDataFrame(rows, "stratum string, good boolean, held_out boolean")
+    assert {tuple(r) for r in q.pool_small_strata(table).collect()} == {("big", "=big"), ("a", "few labels"), ("b", "few labels")}

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmill.llm.columns import BLANKS, free_names, whole_id, whole_text
@@ -21,7 +21,7 @@ from textmill.session import reliable_checkpoint
 
 #: Each rule's measure, and the cutoffs it may get, from mild to strict.
 SHARES = [4.0, 2.0, 1.0, 0.7, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01, 0.0]
-RULES = ["symbol_share", "repeat_share", "dup_line_share", "capital_share", "toxic_share"]
+RULES = ["symbol_share", "repeat_share", "dup_line_share", "capital_share", "toxic_share", "n_toxic"]
 WINDOW = 5
 #: Tables of up to so many strata are broadcast.
 MOST_STRATA = 10_000
@@ -86,11 +86,11 @@ def _letter_words(text: Column) -> Column:
 
 
 def learn_toxic_words(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labels: int = 20_000, max_words: int = 200,
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, max_labels: int = 20_000,
 ) -> list[str]:
-    """Up to ``max_words`` words that mark toxic documents, learned from at most ``max_labels`` labelled ones.
+    """The words that mark toxic documents, learned from at most ``max_labels`` labelled ones.
 
-    A word counts where at least five documents have it and its share among
+    A word counts where at least four toxic documents have it and its share among
     toxic documents is at least fifty times that among the others.
     """
     chosen = labels.select(whole_id(id_col).alias("doc"), (F.col("toxic") == 1).alias("toxic")).where(F.col("toxic").isNotNull())
@@ -102,8 +102,8 @@ def learn_toxic_words(
     words = texts.join(F.broadcast(chosen), "doc").select("toxic", F.explode(_letter_words(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(F.count_if("toxic").alias("t"), F.count_if(~F.col("toxic")).alias("r"))
     ratio = (F.col("t") / sizes.toxic) / ((F.col("r") + 0.5) / (sizes.rest + 1))
-    found = counts.where((F.col("t") >= 5) & (ratio >= 50) & (F.length("word") > 1))
-    return [r.word for r in found.orderBy(F.desc("t"), "word").limit(max_words).collect()]
+    found = counts.where((F.col("t") >= 4) & (ratio >= 50) & (F.length("word") > 1))
+    return [r.word for r in found.orderBy("word").collect()]
 
 
 def _log_factorial(n: Column) -> Column:
@@ -139,12 +139,14 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
     """The rules that each stratum gets: ``stratum`` and ``rules``, an array of (rule, cutoff).
 
     ``labelled`` has ``stratum``, ``good``, ``held_out`` and the measures of
-    ``RULES``. The documents not held out propose for each rule the cutoff
-    with the best balance of bad to good documents rejected, best rule first.
-    The held-out ones then test the first rule, the first two, and so on: a
-    set is allowed if, by the exact binomial bound, it rejects at most the
+    ``RULES``. The documents not held out put the cutoffs of all rules in one
+    order: those that cost no good document first, mild before strict. Each
+    rule goes as far as its best balance of bad to good documents. The
+    held-out ones then test the first cutoff, the first two, and so on: a set
+    is allowed if, by the exact binomial bound, it rejects at most the
     permitted share of good documents. A larger set rejects no fewer, so
     testing in this order needs no correction; the number of strata does.
+    A rule that is too strict for a stratum thus keeps its milder cutoffs.
     """
     levels = F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.size(F.filter(F.array(*map(F.lit, SHARES)), lambda c: F.col(rule) > c)).alias("level"))
@@ -152,21 +154,22 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
     ])
     # A document at level m exceeds the last m cutoffs of the list.
     beyond = F.sequence(len(SHARES) - F.col("level"), F.lit(len(SHARES) - 1))
-    proposed = (
+    caught = (
         labelled.where(~F.col("held_out"))
         .select("stratum", "good", F.explode(levels).alias("at"))
         .where("at.level > 0")
         .groupBy("stratum", "at.rule", "at.level")
-        .agg(F.sum(F.when(F.col("good"), -risk.price).otherwise(1)).alias("worth"))
-        .select("stratum", "rule", "worth", F.explode(beyond).alias("step"))
+        .agg(F.count_if("good").alias("lost"), F.count_if(~F.col("good")).alias("bad"))
+        .select("stratum", "rule", "lost", "bad", F.explode(beyond).alias("step"))
         .groupBy("stratum", "rule", "step")
-        .agg(F.sum("worth").alias("worth"))
+        .agg(F.sum("lost").alias("lost"), F.sum("bad").alias("bad"))
+        .withColumn("worth", F.col("bad") - risk.price * F.col("lost"))
         .where("worth > 0")
-        .groupBy("stratum", "rule")
-        .agg(F.max(F.struct("worth", -F.col("step"))).alias("best"))
-        .select("stratum", "rule", "best.worth", F.get(F.array(*map(F.lit, SHARES)), -F.col("best.col2")).alias("cutoff"))
     )
-    ranked = F.sort_array(F.collect_list(F.struct("worth", "rule", "cutoff")), asc=False)
+    # At most one row for each cutoff of a rule.
+    best = F.max_by("step", F.struct("worth", -F.col("step"))).over(Window.partitionBy("stratum", "rule"))
+    proposed = caught.withColumn("best", best).where("step <= best").withColumn("cutoff", F.get(F.array(*map(F.lit, SHARES)), "step"))
+    ranked = F.sort_array(F.collect_list(F.struct("lost", "step", "rule", "cutoff")))
     orders = _small(proposed.groupBy("stratum").agg(ranked.alias("rules")))
     strata = max(1, orders.count())
     tested = labelled.where(F.col("held_out") & F.col("good")).join(orders, "stratum")
@@ -176,13 +179,28 @@ def choose_cutoffs(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
     lost = lambda j: F.aggregate(
         F.filter("hits", lambda h: h["first"].between(1, j)), F.lit(0).cast("long"), lambda total, h: total + h["n"]
     )
-    allowed = F.transform(F.sequence(F.lit(1), F.lit(len(RULES))), lambda j: F.struct(lost(j).alias("k"), j.alias("j")))
+    allowed = F.transform(F.sequence(F.lit(1), F.lit(len(RULES) * len(SHARES))), lambda j: F.struct(lost(j).alias("k"), j.alias("j")))
     passed = (
         found.select("stratum", "n", F.explode(allowed).alias("set"))
         .where(binomial_tail(F.col("set.k"), F.col("n"), risk.false_rejections) <= (1 - risk.confidence) / strata)
         .groupBy("stratum").agg(F.max("set.j").alias("many"))
     )
-    return orders.join(passed, "stratum").select("stratum", F.slice("rules", F.lit(1), F.col("many")).alias("rules"))
+    kept = orders.join(passed, "stratum").select("stratum", F.explode(F.slice("rules", F.lit(1), F.col("many"))).alias("r"))
+    strictest = kept.groupBy("stratum", "r.rule").agg(F.min("r.cutoff").alias("cutoff"))
+    return strictest.groupBy("stratum").agg(F.collect_list(F.struct("rule", "cutoff")).alias("rules"))
+
+
+def pool_small_strata(labelled: DataFrame, risk: Risk = Risk()) -> DataFrame:
+    """``stratum`` and ``pool`` of every labelled stratum: itself, or a common pool for those with few labels.
+
+    Too few are so many held-out good documents that the bound could not be
+    met even if none of them were rejected. The risk of the pool's rules is
+    bounded for its strata together.
+    """
+    sizes = _small(labelled.groupBy("stratum").agg(F.count_if(F.col("held_out") & F.col("good")).alias("n")))
+    needed = math.log((1 - risk.confidence) / max(1, sizes.count())) / math.log1p(-risk.false_rejections)
+    own = F.concat(F.lit("="), "stratum")
+    return _small(sizes.select("stratum", F.when(F.col("n") >= needed, own).otherwise("few labels").alias("pool")))
 
 
 def _small(strata: DataFrame) -> DataFrame:
@@ -207,17 +225,18 @@ def judge_documents(
     ``text_measures``, the measures of ``RULES``, ``base_failed`` (under ten
     words, or over a fifth of them repeated) and ``kept``. ``labels`` has the
     id, ``quality`` and ``toxic`` (0 or 1); a good document has quality 1 and
-    is not toxic. Half of the labels teach the toxic words and propose
-    cutoffs, the other half decides which of them hold. A null stratum is one of its own; without labels, only
-    ``base_failed`` decides.
+    is not toxic. Of the labels, two fifths teach the toxic words, one fifth
+    proposes cutoffs, and two fifths decide which of them hold. A null
+    stratum is one of its own, and strata with few labels get their rules
+    together; in a stratum without labels, only ``base_failed`` decides.
     """
-    half = F.pmod(F.xxhash64(F.lit("half"), whole_id(id_col)), F.lit(2))
-    toxic = learn_toxic_words(docs, labels.where(half == 0), id_col, text_col)
+    part = F.pmod(F.xxhash64(F.lit("part"), whole_id(id_col)), F.lit(5))
+    toxic = learn_toxic_words(docs, labels.where(part < 2), id_col, text_col)
     texts = docs.select(
         whole_id(id_col).alias("doc"), F.xxhash64(whole_text(text_col)).alias("version"),
         F.coalesce(F.col(stratum_col).cast("string"), F.lit("")).alias("stratum"), whole_text(text_col).alias("text"),
     )
-    hits = F.size(F.array_intersect(_letter_words(F.col("text")), F.array(*map(F.lit, toxic)).cast("array<string>")))
+    hits = F.size(F.filter(_letter_words(F.col("text")), lambda word: word.isin(toxic)))
     measured = text_measures(texts.withColumn("n_toxic", hits if toxic else F.lit(0))).drop("text")
     words = F.greatest("n_words", F.lit(1))
     measured = measured.withColumns({
@@ -230,8 +249,12 @@ def judge_documents(
     })
     measured = reliable_checkpoint(measured)
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
-    marks = labels.select(whole_id(id_col).alias("doc"), good.alias("good"), (half == 1).alias("held_out"))
-    rules = _small(choose_cutoffs(measured.join(marks.where(F.col("good").isNotNull()), "doc"), risk))
+    marks = labels.where(part >= 2).select(whole_id(id_col).alias("doc"), good.alias("good"), (part > 2).alias("held_out"))
+    labelled = measured.join(marks.where(F.col("good").isNotNull()), "doc")
+    pools = pool_small_strata(labelled, risk)
+    pooled = labelled.join(pools, "stratum").drop("stratum").withColumnRenamed("pool", "stratum")
+    found = choose_cutoffs(pooled, risk).withColumnRenamed("stratum", "pool")
+    rules = _small(pools.join(found, "pool").select("stratum", "rules"))
     judged = measured.join(rules, "stratum", "left")
     broken = F.coalesce(F.exists("rules", fails), F.lit(False))
     return judged.withColumn("kept", ~(F.col("base_failed") | broken)).drop("rules")
