@@ -25,7 +25,8 @@ from textmill.functions.text import SENTENCE_BREAK, render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tagger, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.operators.new_words import discover_new_words as find_new_words
-from textmill.operators import similar_posts, themes
+from textmill.operators import similar_posts, themes, trends
+from textmill.operators.probable_words import segment_most_probable
 from textmill.plans import quarantine
 from textmill.plans.profile_job import write_ranked_report
 from textmill.plans.strict import run_strict
@@ -84,6 +85,12 @@ def segment_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.segment_docs(ingest_posts(spark, data_dir), rules, ["line_id", "doc_id"])
 
 
+def segment_posts_most_probable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts' words, cut where the lexicon's frequencies make the whole cut most probable."""
+    lexicon = read_table(spark, data_dir, "lexicon")
+    return segment_most_probable(ingest_posts(spark, data_dir), lexicon, ["line_id", "doc_id"])
+
+
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = rules_for(spark, data_dir)
     return tokens.remove_stopwords(segment_posts(spark, data_dir), rules)
@@ -167,6 +174,13 @@ def group_posts_by_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.group_by_theme(tfidf_weights(spark, data_dir))
 
 
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each export file, the terms that a clearly larger share of posts uses than in the files before."""
+    accepted = posts.classify_post_lines(post_lines(spark, data_dir)).where(F.col("reason").isNull())
+    found = tokens.with_terms(accepted, F.col("text"), rules_for(spark, data_dir), "terms", drop_stops=True)
+    return trends.trending_terms(accepted, found.select("source_file", "doc_id", F.explode("terms").alias("term")))
+
+
 def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of the posts that the lexicon lacks, such as slang and names."""
     return find_new_words(ingest_posts(spark, data_dir), read_table(spark, data_dir, "lexicon"))
@@ -312,6 +326,12 @@ def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.unusual_readings(parsed.select("line_id", "source_file", "ts", "temp"))
 
 
+def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's warm spells: five or more days in a row far above its normal daily maximum."""
+    parsed = reading_source.classify_reading_lines(reading_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return readings.warm_spells(parsed.select("source_file", "ts", "temp"))
+
+
 def hottest_reading_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.hottest_reading_per_year(ingest_readings(spark, data_dir))
 
