@@ -85,7 +85,8 @@ def segment_most_probable(
         def cut_all(runs: pd.Series, han: pd.Series) -> pd.Series:
             return pd.Series([_terms(r, h, shared.value, unknown, longest) for r, h in zip(runs, han)], dtype=object)
 
-        cut = pieces.select(*keep, cut_all("_runs", "_han").alias("_terms"))
+        # Not marked so, the cutting would run a second time in a filter for texts without terms.
+        cut = pieces.select(*keep, cut_all.asNondeterministic()("_runs", "_han").alias("_terms"))
     else:
 
         @F.pandas_udf("array<string>")
