@@ -25,7 +25,7 @@ from textmill.functions.text import SENTENCE_BREAK, render_list, strip_one_cr
 from textmill.operators import profile, readings, sketches, tagger, tfidf, tokens, topics
 from textmill.operators.dictionary import TextRules, text_rules
 from textmill.operators.new_words import discover_new_words as find_new_words
-from textmill.operators import similar_posts, themes, trends
+from textmill.operators import centrality, levels, phrases, similar_posts, themes, trends
 from textmill.operators.probable_words import segment_most_probable
 from textmill.plans import quarantine
 from textmill.plans.profile_job import write_ranked_report
@@ -209,6 +209,11 @@ def post_term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.select("term_a", "term_b", F.col("n_docs").alias("n_lines"))
 
 
+def central_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All terms of the posts, scored by their place in one word graph of the whole export."""
+    return centrality.central_terms(_post_terms(spark, data_dir))
+
+
 # ------------------------------------------------------------ free text
 
 
@@ -226,6 +231,12 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.split_sentences(text_documents(spark, data_dir), rules)
 
 
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that ten or more lines of free text share, such as slogans and shop boilerplate."""
+    lines = text_documents(spark, data_dir)
+    return phrases.frequent_phrases(tokens.with_sentences(lines, F.col("line"), rules_for(spark, data_dir)))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.token_counts(text_documents(spark, data_dir), rules_for(spark, data_dir))
 
@@ -320,16 +331,24 @@ def sort_readings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.sort_readings_by_year(ingest_readings(spark, data_dir))
 
 
+def _station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = reading_source.classify_reading_lines(reading_lines(spark, data_dir)).where(F.col("reason").isNull())
+    return parsed.select("line_id", "source_file", "ts", "temp")
+
+
 def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far outside what their station measures in that month."""
-    parsed = reading_source.classify_reading_lines(reading_lines(spark, data_dir)).where(F.col("reason").isNull())
-    return readings.unusual_readings(parsed.select("line_id", "source_file", "ts", "temp"))
+    return readings.unusual_readings(_station_readings(spark, data_dir))
 
 
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's warm spells: five or more days in a row far above its normal daily maximum."""
-    parsed = reading_source.classify_reading_lines(reading_lines(spark, data_dir)).where(F.col("reason").isNull())
-    return readings.warm_spells(parsed.select("source_file", "ts", "temp"))
+    return readings.warm_spells(_station_readings(spark, data_dir))
+
+
+def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's history, split where its level shifts: sensors that were moved, replaced or faulty."""
+    return levels.station_level_shifts(_station_readings(spark, data_dir))
 
 
 def hottest_reading_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
