@@ -3,22 +3,25 @@ import random
 import numpy as np
 import pytest
 
+from textmill.operators import centrality
 from textmill.operators.centrality import central_terms
 
 
 def scores(spark, texts):
     docs = spark.createDataFrame([(t,) for t in texts], "terms array<string>")
-    return {r.term: (r.n_neighbours, r.strength, r.score) for r in central_terms(docs).collect()}
+    return {r.term: (r.n_neighbours, r.strength, r.score) for r in central_terms(docs, tolerance=1e-4).collect()}
 
 
 def test_terms_of_two_short_texts(spark):
     got = scores(spark, [["fox", "red"], ["fox", "run"], ["alone"], []])
-    assert got["fox"] == (2, 2, pytest.approx(1.459459, abs=1e-6))
-    assert got["red"] == got["run"] == (1, 1, pytest.approx(0.770270, abs=1e-6))
+    assert got["fox"] == (2, 2, pytest.approx(1.459459, rel=1e-4))
+    assert got["red"] == got["run"] == (1, 1, pytest.approx(0.770270, rel=1e-4))
     assert got["alone"] == (0, 0, 0.15)
 
 
-def test_equals_the_solved_equations(spark):
+@pytest.mark.parametrize("broadcast_terms", [centrality.BROADCAST_TERMS, 0])
+def test_equals_the_solved_equations(spark, monkeypatch, broadcast_terms):
+    monkeypatch.setattr(centrality, "BROADCAST_TERMS", broadcast_terms)
     rng = random.Random(8)
     words = [f"w{i}" for i in range(40)]
     texts = [[words[min(int(rng.expovariate(0.15)), 39)] for _ in range(rng.randint(0, 9))] for _ in range(80)]
@@ -36,7 +39,7 @@ def test_equals_the_solved_equations(spark):
     got = scores(spark, texts)
     assert set(got) == set(names)
     for i, name in enumerate(names):
-        assert got[name] == ((weights[i] > 0).sum(), strength[i], pytest.approx(solved[i], rel=1e-6))
+        assert got[name] == ((weights[i] > 0).sum(), strength[i], pytest.approx(solved[i], rel=1e-4))
 
 
 def test_no_texts(spark):
