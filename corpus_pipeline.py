@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage reads the documents that the one before kept and writes those that
-it keeps, so a stopped run can go on from the last folder written.
+it keeps, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
