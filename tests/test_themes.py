@@ -1,6 +1,7 @@
 import math
 import random
 
+from textmill.operators import themes
 from textmill.operators.themes import group_by_theme
 
 
@@ -50,3 +51,21 @@ def test_few_posts_equal_posts_and_none(spark):
     equal = {f"p{i:02}": {"t": 1.0, "u": 2.0} for i in range(30)}
     assert check_laws(equal, group_by_theme(weights_table(spark, equal), k=5).collect(), 5) == 1
     assert group_by_theme(weights_table(spark, {}), k=5).collect() == []
+
+
+def test_rounds_store_no_vectors_again(spark, monkeypatch):
+    stored = []
+    store = themes.reliable_checkpoint
+    monkeypatch.setattr(themes, "reliable_checkpoint", lambda df: stored.append(df.columns) or store(df))
+    rng = random.Random(2)
+    posts = {f"p{i}": {f"t{rng.randrange(12)}": rng.uniform(1, 3) for _ in range(4)} for i in range(60)}
+    check_laws(posts, group_by_theme(weights_table(spark, posts), k=3, settled=0, rounds=6).collect(), 3)
+    assert len(stored) > 2
+    assert sum("entries" in columns for columns in stored) == 1
+
+
+def test_similarities_count_terms_that_are_not_sent(spark, monkeypatch):
+    monkeypatch.setattr(themes, "CENTRE_TERMS", 3)
+    rng = random.Random(4)
+    posts = {f"p{i}": {f"{'abc'[i % 3]}{rng.randrange(9)}": rng.uniform(1, 3) for _ in range(5)} for i in range(60)}
+    check_laws(posts, group_by_theme(weights_table(spark, posts), k=3).collect(), 3)
