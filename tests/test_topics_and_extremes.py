@@ -53,3 +53,17 @@ def test_unusual_readings(spark):
     table = spark.createDataFrame(rows, "line_id long, source_file string, ts timestamp_ntz, temp int")
     (row,) = readings.unusual_readings(table).collect()
     assert (row.line_id, row.temp, row.normal) == (31, -20, 7.5) and math.isclose(row.deviation, -(11**0.5))
+
+
+def test_unusual_readings_parse_each_line_once(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def parse(value):
+        parsed.add(1)
+        return int(value)
+
+    lines = spark.createDataFrame([(i, "a", "2001-07-01", "10") for i in range(20)] + [(20, "a", "2002-07-09", "40")], "line_id long, source_file string, day string, value string")
+    table = lines.select("line_id", "source_file", F.to_timestamp_ntz("day").alias("ts"), parse("value").alias("temp"))
+    assert [r.line_id for r in readings.unusual_readings(table).collect()] == [20]
+    assert parsed.value == 21
