@@ -1,4 +1,5 @@
 from helpers import rules
+from textmill import catalog
 from textmill.operators import profile
 
 
@@ -52,3 +53,17 @@ def test_counts_by_source_sum_to_corpus_counts(spark, sf001):
     whole = catalog.text_profile_counts(spark, sf001)
     assert summed.exceptAll(whole).count() == 0 and whole.exceptAll(summed).count() == 0
     assert by_source.select("source_file").distinct().count() > 1
+
+
+def test_ranks_within_kind_count_the_text_once(spark, tmp_path):
+    tables = {
+        "text_lines": spark.createDataFrame([(1, "a", "big red fox. big owl"), (2, "a", "big fox")], "line_id long, source_file string, value string"),
+        "lexicon": spark.createDataFrame([("fox", True)], "word string, is_content boolean"),
+        "stopwords": spark.createDataFrame([("the",)], "term string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    ranked = catalog.rank_profile_within_kind(spark, str(tmp_path))
+    assert {r.item: (r["rank"], r.n) for r in ranked.where("kind = 'token'").collect()} == {"big": (1, 3), "fox": (2, 2), "red": (3, 1), "owl": (3, 1)}
+    # The ranks are joined to stored counts, not to a second count of the text.
+    assert not [path for path in ranked.inputFiles() if "text_lines" in path]
