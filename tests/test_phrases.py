@@ -1,6 +1,9 @@
 import random
 
-from textmill.operators.phrases import frequent_phrases
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from textmill.operators.phrases import _series, frequent_phrases
 
 
 def phrases_by_hand(lines, min_lines):
@@ -43,3 +46,10 @@ def test_equals_a_count_of_all_series(spark):
 
 def test_no_lines(spark):
     assert found(spark, [], 1) == set()
+
+
+def test_series_are_strings(spark):
+    """Only values such as strings are hashed by array_distinct; a long line has thousands of series."""
+    df = spark.range(1).select(_series(F.array(*map(F.lit, "abc")), range(2, 4)).alias("series"))
+    assert df.schema["series"].dataType.elementType == StringType()
+    assert sorted(df.first().series) == ["a b", "a b c", "b c"]

@@ -17,10 +17,10 @@ from textmill.session import reliable_checkpoint
 
 
 def _series(run: Column, lengths: range) -> Column:
-    """``n_terms, phrase`` for every series of terms in ``run`` that has one of ``lengths``."""
+    """The phrase of every series of terms in ``run`` that has one of ``lengths``."""
 
     def starting_at(start: Column) -> Column:
-        of_length = lambda n: F.struct(n.alias("n_terms"), F.array_join(F.slice(run, start + 1, n), " ").alias("phrase"))
+        of_length = lambda n: F.array_join(F.slice(run, start + 1, n), " ")
         fitting = F.filter(F.array(*map(F.lit, lengths)), lambda n: start + n <= F.size(run))
         return F.transform(fitting, of_length)
 
@@ -29,9 +29,10 @@ def _series(run: Column, lengths: range) -> Column:
 
 def _shared(texts: DataFrame, lengths: range, min_lines: int) -> DataFrame:
     """``n_terms, phrase, n_lines`` for the phrases of these lengths in at least ``min_lines`` lines."""
+    # Strings are hashed to find the distinct ones; structs would be compared each with each.
     within = F.array_distinct(F.flatten(F.transform("runs", lambda run: _series(run, lengths))))
-    counts = texts.select("n", F.inline(within)).groupBy("n_terms", "phrase").agg(F.sum("n").alias("n_lines"))
-    return counts.where(F.col("n_lines") >= min_lines)
+    counts = texts.select("n", F.explode(within).alias("phrase")).groupBy("phrase").agg(F.sum("n").alias("n_lines"))
+    return counts.where(F.col("n_lines") >= min_lines).select(F.size(F.split("phrase", " ")).alias("n_terms"), "phrase", "n_lines")
 
 
 def _cut_to(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
