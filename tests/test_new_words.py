@@ -57,3 +57,9 @@ def test_nothing_to_find(spark):
     known = spark.createDataFrame([], "word string")
     assert new_words.discover_new_words(spark.createDataFrame([], "text string"), known).collect() == []
     assert new_words.discover_new_words(spark.createDataFrame([("天地",)], "text string"), known).collect() == []
+
+
+def test_a_window_for_every_han_character(spark):
+    texts = spark.createDataFrame([("天地人山水x火",), ("\U00020000地",), (None,)], "text string")
+    found = sorted(r.window for r in new_words._windows(texts, "text", 3).collect())
+    assert found == sorted(["天地人", "地人山", "人山水", "山水", "水", "火", "\U00020000地", "地"])

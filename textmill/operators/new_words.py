@@ -12,9 +12,7 @@ candidates that hold together.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmill.functions.rows import with_fields_once
@@ -25,29 +23,17 @@ from textmill.session import reliable_checkpoint
 BROADCAST_CANDIDATES = 200_000
 
 
-def _han_runs(texts: DataFrame, text: str) -> DataFrame:
-    """``chars``, one row per run of Han characters, each character an element."""
-    runs = F.regexp_extract_all(F.col(text), F.lit(f"{HAN_CHAR}+"), 0)
-    found = with_fields_once(texts.select(text), _runs=runs).select(F.explode("_runs").alias("run"))
-    return with_fields_once(found, chars=F.split("run", "")).select("chars")
-
-
-def _substrings(chars: Column, lengths: range, of: Callable[[Column, int], Column]) -> Column:
-    """``of(start, length)`` for every substring, as one array."""
-    per_start = F.transform(
-        chars, lambda _, start: F.array(*[F.when(start + length <= F.size(chars), of(start, length)) for length in lengths])
-    )
-    return F.filter(F.flatten(per_start), lambda x: x.isNotNull())
-
+def _windows(texts: DataFrame, text: str, size: int) -> DataFrame:
+    """``window``, one row per Han character: it and the characters after it in its run, up to ``size`` in all."""
+    found = F.regexp_extract_all(F.col(text), F.lit(f"(?=({HAN_CHAR}{{1,{size}}}))"), 1)
+    return with_fields_once(texts.select(text), _windows=found).select(F.explode("_windows").alias("window"))
 
-def _joined(chars: Column, start: Column, length: int) -> Column:
-    return F.array_join(F.slice(chars, start + 1, length), "")
 
-
-def substring_counts(runs: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``part, n``: how often each substring of up to ``longest`` characters occurs, if at least ``min_count`` times."""
-    chars = F.col("chars")
-    parts = runs.select(F.explode(_substrings(chars, range(1, longest + 1), lambda s, n: _joined(chars, s, n))).alias("part"))
+def substring_counts(texts: DataFrame, text: str, longest: int, min_count: int) -> DataFrame:
+    """``part, n``: how often each substring of up to ``longest`` Han characters occurs, if at least ``min_count`` times."""
+    window = F.col("window")
+    starts = [F.when(F.length(window) >= length, F.substring(window, 1, length)) for length in range(1, longest + 1)]
+    parts = _windows(texts, text, longest).select(F.explode(F.array(*starts)).alias("part")).where("part is not null")
     return parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
 
 
@@ -67,25 +53,32 @@ def cohesion(counts: DataFrame, n_chars: int) -> DataFrame:
     return cuts.groupBy("word").agg(F.first("n_word").alias("n"), F.min(together).alias("cohesion"))
 
 
-def freedom(runs: DataFrame, words: DataFrame, longest: int) -> DataFrame:
-    """``word, freedom``: the smaller entropy of the characters before and after each of ``words``.
+def freedom(texts: DataFrame, text: str, words: DataFrame, longest: int, hint: str) -> DataFrame:
+    """``word, freedom``: the smaller entropy of the characters before and after each of ``words(word, n)``.
 
-    The edge of a run counts as one more character.
+    The edge of a run counts as one more character. It is next to all those
+    of a word's ``n`` occurrences that have no other neighbour.
     """
-    chars = F.col("chars")
+    window = F.col("window")
 
-    def with_neighbours(start, length):
-        before = F.when(start > 0, F.get(chars, start - 1)).otherwise("")
-        after = F.coalesce(F.get(chars, start + length), F.lit(""))
-        return F.struct(_joined(chars, start, length).alias("word"), F.array(before, after).alias("near"))
+    def neighbour(side, length):
+        word, char = (F.substring(window, 2, length), F.substring(window, 1, 1)) if side == "before" else (
+            F.substring(window, 1, length), F.substring(window, length + 1, 1))
+        return F.struct(F.when(F.length(window) > length, word).alias("word"), F.lit(side).alias("side"), char.alias("char"))
 
-    found = runs.select(F.inline(_substrings(chars, range(2, longest + 1), with_neighbours))).join(words, "word")
-    near = found.select("word", F.posexplode("near").alias("side", "char")).groupBy("word", "side", "char").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.array(*[neighbour(side, length) for side in ("before", "after") for length in range(2, longest + 1)])
+    found = _windows(texts, text, longest + 1).select(F.inline(pairs)).join(words.select("word").hint(hint), "word")
+    near = found.groupBy("word", "side", "char").agg(F.count(F.lit(1)).alias("c"))
     # Entropy from counts c of n in all: ln(n) - sum(c * ln(c)) / n.
-    side = near.groupBy("word", "side").agg(
-        (F.ln(F.sum("n")) - F.sum(F.col("n") * F.ln("n")) / F.sum("n")).alias("entropy")
-    )
-    return side.groupBy("word").agg(F.min("entropy").alias("freedom"))
+    sums = [F.sum(F.when(F.col("side") == side, x)).alias(f"{side}_{name}")
+            for side in ("before", "after") for name, x in (("n", F.col("c")), ("logs", F.col("c") * F.ln("c")))]
+
+    def entropy(side):
+        edge = F.col("n") - F.coalesce(f"{side}_n", F.lit(0))
+        logs = F.coalesce(f"{side}_logs", F.lit(0.0)) + F.when(edge > 0, edge * F.ln(edge)).otherwise(0.0)
+        return F.ln("n") - logs / F.col("n")
+
+    return words.join(near.groupBy("word").agg(*sums), "word", "left").select("word", F.least(entropy("before"), entropy("after")).alias("freedom"))
 
 
 def discover_new_words(
@@ -97,12 +90,10 @@ def discover_new_words(
     ``n`` counts all occurrences in ``texts``, overlapping ones too. Texts
     that are null, empty or without Han characters add nothing.
     """
-    runs = _han_runs(texts, text)
-    counts = reliable_checkpoint(substring_counts(runs, longest, min_count))
-    n_chars = runs.agg(F.sum(F.size("chars"))).first()[0] or 0
+    counts = reliable_checkpoint(substring_counts(texts, text, longest, min_count))
+    n_chars = texts.agg(F.sum(F.regexp_count(F.col(text), F.lit(HAN_CHAR)))).first()[0] or 0
     tight = cohesion(counts, n_chars).where(F.col("cohesion") >= min_cohesion)
     unknown = reliable_checkpoint(tight.join(lexicon.select("word"), "word", "left_anti"))
-    words = unknown.select("word")
-    hint = "broadcast" if words.count() <= BROADCAST_CANDIDATES else "merge"
-    free = freedom(runs, words.hint(hint), longest).where(F.col("freedom") >= min_freedom)
+    hint = "broadcast" if unknown.count() <= BROADCAST_CANDIDATES else "merge"
+    free = freedom(texts, text, unknown.select("word", "n"), longest, hint).where(F.col("freedom") >= min_freedom)
     return unknown.join(free, "word").select("word", "n", "cohesion", "freedom")
