@@ -117,3 +117,22 @@ def test_supplementary_han_characters(spark):
     r = rules(spark, words=words)
     text = "\U00020000\U00020001\U00020003北\U00020002大学x"
     assert terms_of(spark, r, text) == ["\U00020000\U00020001", "\U00020003", "北\U00020002", "大学", "x"]
+
+
+def test_short_word_lists_are_looked_up_and_long_ones_matched(spark, monkeypatch):
+    words = [f"w{i}" for i in range(20)]
+    r = rules(spark, stops=words[:15], function_words=words[5:])
+    df = spark.createDataFrame([(["w1", "w16", "天", "天w", "12", "１２", "〇", "w10", "天", "x"],)], "terms array<string>")
+
+    def content():
+        found = df.withColumn("terms", tk.without_stopwords(F.col("terms"), r))
+        found = tk.with_content_terms(found, "terms", "content", r)
+        return found._jdf.queryExecution().optimizedPlan().toString().count("RLIKE"), found.first()
+
+    looked_up = content()
+    monkeypatch.setattr(tk, "WORDS_IN_SET", 0)
+    matched = content()
+    assert looked_up[1] == matched[1]
+    assert looked_up[1].terms == ["w16", "天", "天w", "12", "１２", "〇", "天", "x"] and looked_up[1].content == ["天", "天w", "天", "x"]
+    # Only the test for digits is left.
+    assert looked_up[0] < matched[0]
