@@ -67,3 +67,10 @@ def test_ranks_within_kind_count_the_text_once(spark, tmp_path):
     assert {r.item: (r["rank"], r.n) for r in ranked.where("kind = 'token'").collect()} == {"big": (1, 3), "fox": (2, 2), "red": (3, 1), "owl": (3, 1)}
     # The ranks are joined to stored counts, not to a second count of the text.
     assert not [path for path in ranked.inputFiles() if "text_lines" in path]
+
+
+def test_only_terms_and_sentences_travel_to_the_keyword_ranking(spark):
+    r = rules(spark, stops=["the"], function_words=["runs"])
+    plan = profile.text_profile_counts(_lines(spark), r)._jdf.queryExecution().optimizedPlan().toString()
+    (ranking,) = [line for line in plan.splitlines() if "MapInArrow" in line]
+    assert "terms#" in ranking and "sentences#" in ranking and "content#" not in ranking

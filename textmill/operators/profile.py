@@ -70,10 +70,6 @@ def keyword_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K) -> DataFr
     return _count_items(picked.select(F.col("term").alias("item")))
 
 
-def _tagged(kind: str, items: Column) -> Column:
-    return F.transform(items, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("item")))
-
-
 def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K, by: tuple[str, ...] = ()) -> DataFrame:
     """``*by, kind, item, n`` for all four features, from one scan and one shuffle.
 
@@ -84,15 +80,11 @@ def text_profile_counts(lines: DataFrame, rules: TextRules, k: int = TOP_K, by:
     # are those of the line.
     docs = with_sentences(lines, F.col("line"), rules, "_sentences")
     docs = docs.select(*by, F.flatten("_sentences").alias("terms"), F.transform("_sentences", render_list).alias("sentences"))
-    docs = with_content_terms(docs, "terms", "content", rules)
     docs = with_keyword_array(docs, "terms", k)
-    items = F.concat(
-        _tagged("token", F.col("terms")),
-        _tagged("keyword", F.col("keywords")),
-        _tagged("sentence", F.col("sentences")),
-        _tagged("content_word", F.col("content")),
-    )
-    exploded = docs.select(*by, F.explode(items).alias("x")).select(*by, "x.kind", "x.item")
+    docs = with_content_terms(docs, "terms", "content", rules)
+    features = {"token": "terms", "keyword": "keywords", "sentence": "sentences", "content_word": "content"}
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(items).alias("items")) for kind, items in features.items()])
+    exploded = docs.select(*by, F.inline(kinds)).select(*by, "kind", F.explode("items").alias("item"))
     return exploded.groupBy(*by, "kind", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
