@@ -63,3 +63,12 @@ def test_a_window_for_every_han_character(spark):
     texts = spark.createDataFrame([("天地人山水x火",), ("\U00020000地",), (None,)], "text string")
     found = sorted(r.window for r in new_words._windows(texts, "text", 3).collect())
     assert found == sorted(["天地人", "地人山", "人山水", "山水", "水", "火", "\U00020000地", "地"])
+
+
+def test_neighbours_are_counted_before_they_meet_many_words(spark):
+    texts = spark.createDataFrame([("天地人山水",)], "text string")
+    words = spark.createDataFrame([("天地", 1), ("地人", 1)], "word string, n bigint")
+    found = new_words.freedom(texts, "text", words, 4, few=False)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Aggregate [word#", plan.index("Join Inner")) and "side#" in plan[plan.index("Join Inner"):]
+    assert {r.word for r in found.collect()} == {"天地", "地人"}

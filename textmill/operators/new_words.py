@@ -20,7 +20,7 @@ from textmill.functions.text import HAN_CHAR
 from textmill.session import reliable_checkpoint
 
 #: Candidates that are sent to every task; more are joined by a shuffle.
-BROADCAST_CANDIDATES = 200_000
+BROADCAST_CANDIDATES = 1_000_000
 
 
 def _windows(texts: DataFrame, text: str, size: int) -> DataFrame:
@@ -53,11 +53,13 @@ def cohesion(counts: DataFrame, n_chars: int) -> DataFrame:
     return cuts.groupBy("word").agg(F.first("n_word").alias("n"), F.min(together).alias("cohesion"))
 
 
-def freedom(texts: DataFrame, text: str, words: DataFrame, longest: int, hint: str) -> DataFrame:
+def freedom(texts: DataFrame, text: str, words: DataFrame, longest: int, few: bool) -> DataFrame:
     """``word, freedom``: the smaller entropy of the characters before and after each of ``words(word, n)``.
 
     The edge of a run counts as one more character. It is next to all those
-    of a word's ``n`` occurrences that have no other neighbour.
+    of a word's ``n`` occurrences that have no other neighbour. If the words
+    are ``few``, they are sent to every task. Else all substrings' neighbours
+    are counted first, so that only counts are moved to the words.
     """
     window = F.col("window")
 
@@ -67,8 +69,12 @@ def freedom(texts: DataFrame, text: str, words: DataFrame, longest: int, hint: s
         return F.struct(F.when(F.length(window) > length, word).alias("word"), F.lit(side).alias("side"), char.alias("char"))
 
     pairs = F.array(*[neighbour(side, length) for side in ("before", "after") for length in range(2, longest + 1)])
-    found = _windows(texts, text, longest + 1).select(F.inline(pairs)).join(words.select("word").hint(hint), "word")
+    found = _windows(texts, text, longest + 1).select(F.inline(pairs)).where("word is not null")
+    if few:
+        found = found.join(F.broadcast(words.select("word")), "word")
     near = found.groupBy("word", "side", "char").agg(F.count(F.lit(1)).alias("c"))
+    if not few:
+        near = near.join(words.select("word"), "word")
     # Entropy from counts c of n in all: ln(n) - sum(c * ln(c)) / n.
     sums = [F.sum(F.when(F.col("side") == side, x)).alias(f"{side}_{name}")
             for side in ("before", "after") for name, x in (("n", F.col("c")), ("logs", F.col("c") * F.ln("c")))]
@@ -94,6 +100,6 @@ def discover_new_words(
     n_chars = texts.agg(F.sum(F.regexp_count(F.col(text), F.lit(HAN_CHAR)))).first()[0] or 0
     tight = cohesion(counts, n_chars).where(F.col("cohesion") >= min_cohesion)
     unknown = reliable_checkpoint(tight.join(lexicon.select("word"), "word", "left_anti"))
-    hint = "broadcast" if unknown.count() <= BROADCAST_CANDIDATES else "merge"
-    free = freedom(texts, text, unknown.select("word", "n"), longest, hint).where(F.col("freedom") >= min_freedom)
+    few = unknown.count() <= BROADCAST_CANDIDATES
+    free = freedom(texts, text, unknown.select("word", "n"), longest, few).where(F.col("freedom") >= min_freedom)
     return unknown.join(free, "word").select("word", "n", "cohesion", "freedom")
